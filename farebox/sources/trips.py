@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -145,8 +146,8 @@ def scan_trips(
             continue
         try:
             frames.append(scan_fleet(spark, paths[fleet.name], fleet, clean_only, keep_ids))
-        except Exception as exc:  # the reader raises AnalysisException for missing paths
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+        except AnalysisException as exc:
+            if exc.getCondition() == "PATH_NOT_FOUND":
                 raise FileNotFoundError(f"No trip files for fleet {fleet.name!r} at {paths[fleet.name]}") from exc
             raise
     if not frames:

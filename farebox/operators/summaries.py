@@ -15,13 +15,28 @@ from farebox.config import METRIC_TIP_RATE, TOP_ZONES_K, TOP_ZONES_MIN_TRIPS
 from farebox.functions.features import rint_round
 
 
+def exact_money_mean(c: str) -> Column:
+    """Mean of a money column that does not depend on summation order.
+
+    When every value is a whole number of cents, the cents are summed as exact
+    integers and divided once, giving the correctly rounded mean whatever the
+    partitioning (so half-way cases round the same way every run). Otherwise
+    it is the plain floating-point mean.
+    """
+    x = F.col(c)
+    cents = F.round(x * 100)
+    whole = F.count(F.when(x.isNotNull() & (F.abs(x * 100 - cents) > 1e-6), 1)) == 0
+    exact = F.sum(cents.cast("long")).cast("double") / (F.count(x) * 100).cast("double")
+    return F.when(F.count(x) == 0, F.lit(None).cast("double")).when(whole, exact).otherwise(F.avg(x))
+
+
 def tip_measures(with_fare: bool = False) -> list[Column]:
     """trips (rows, repeats counted), tip rate (null tips count as no tip),
     average tip over non-null tips (zero and negative tips included)."""
     out = [
         F.count(F.lit(1)).alias("trips"),
         F.avg(F.col("tip_given").cast("double")).alias("tip_rate"),
-        F.avg("tip_amount").alias("avg_tip_amount"),
+        exact_money_mean("tip_amount").alias("avg_tip_amount"),
     ]
     if with_fare:
         out.append(F.avg("fare_amount").alias("avg_fare_amount"))

@@ -135,10 +135,15 @@ def top_zones(spark: SparkSession, data_dir: str, taxi_type: str = "yellow",
 
 
 TOP_ZONES_SQL = sql.MODEL_BASE + f""", {sql.ZONE_SUMMARY.strip()},
-ranked AS (SELECT *, row_number() OVER (ORDER BY tip_rate DESC, trips DESC, pickup_borough, pickup_zone) AS rnk
-           FROM zone_summary WHERE taxi_type = 'yellow' AND trips >= 100)
+cents AS (SELECT taxi_type, pickup_borough, pickup_zone,
+                 CAST(sum(round(tip_amount * 100)) AS DOUBLE) / (count(tip_amount) * 100) AS exact_tip
+          FROM model GROUP BY ALL),
+ranked AS (SELECT z.*, c.exact_tip,
+                  row_number() OVER (ORDER BY tip_rate DESC, trips DESC, z.pickup_borough, z.pickup_zone) AS rnk
+           FROM zone_summary z JOIN cents c USING (taxi_type, pickup_borough, pickup_zone)
+           WHERE taxi_type = 'yellow' AND trips >= 100)
 SELECT CAST(rnk AS INTEGER) AS rank, pickup_borough, pickup_zone, trips,
-       round_even(tip_rate * 1000, 0) / 1000 AS tip_rate, round_even(avg_tip_amount * 100, 0) / 100 AS avg_tip_amount
+       round_even(tip_rate * 1000, 0) / 1000 AS tip_rate, round_even(exact_tip * 100, 0) / 100 AS avg_tip_amount
 FROM ranked WHERE rnk <= 15 ORDER BY rnk"""
 
 

@@ -17,7 +17,6 @@ from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from farebox.config import FLEETS, MODEL_TABLE_COLUMNS, SEED
 from farebox.operators import cleaning, enrich, sampling
@@ -121,7 +120,3 @@ def tables_for(spark: SparkSession, data_dir: str) -> TripTables:
 def no_sampling(df: DataFrame) -> DataFrame:
     """Drop the internal identity columns before a result leaves the library."""
     return df.drop(*[c for c in trip_source.ID_COLUMNS if c in df.columns])
-
-
-def lit_fleet(name: str):
-    return F.lit(name)

@@ -117,6 +117,6 @@ def tables_for(spark: SparkSession, data_dir: str) -> TripTables:
     return _OPEN[key]
 
 
-def no_sampling(df: DataFrame) -> DataFrame:
+def without_ids(df: DataFrame) -> DataFrame:
     """Drop the internal identity columns before a result leaves the library."""
     return df.drop(*[c for c in trip_source.ID_COLUMNS if c in df.columns])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from farebox.config import FLEETS, SEED
 from farebox.operators import cleaning, enrich, sampling
 from farebox.plans import sql
-from farebox.plans.tables import TripTables, no_sampling, tables_for
+from farebox.plans.tables import TripTables, without_ids, tables_for
 from farebox.session import checked_broadcast, fresh_dir
 from farebox.sources.trips import SCAN_COLUMNS
 
@@ -54,7 +54,7 @@ ZONE_LOOKUP_CLEAN_SQL = sql.with_ctes(sql.LOOKUP) + "SELECT * FROM lookup"
 
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card trips with positive fare, distance and duration, with the file's month."""
-    return no_sampling(tables_for(spark, data_dir).clean(keep_ids=False)).select(*cleaning.CLEAN_COLUMNS)
+    return without_ids(tables_for(spark, data_dir).clean(keep_ids=False)).select(*cleaning.CLEAN_COLUMNS)
 
 
 CLEAN_TRIPS_SQL = sql.with_ctes(sql.SCAN, sql.FILES, sql.CLEAN) + "SELECT * FROM clean"
@@ -91,7 +91,7 @@ ZONE_ENRICH_SQL = (sql.with_ctes(sql.SCAN, sql.FILES, sql.CLEAN, sql.FEATURES, s
 
 def capped_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """At most the fleet's cap of clean trips per delivery file (30000 yellow, 12000 green)."""
-    return no_sampling(tables_for(spark, data_dir).sampled_features()).select(*cleaning.FEATURE_COLUMNS)
+    return without_ids(tables_for(spark, data_dir).sampled_features()).select(*cleaning.FEATURE_COLUMNS)
 
 
 CAPPED_SAMPLE_SQL = sql.TRIP_BASE + """SELECT * FROM features

@@ -108,6 +108,12 @@ def fit_stage(model_rows: DataFrame, stage: str, settings: BoostSettings = Boost
             raise ValueError("The classifier's fit set is empty or has a single class")
     elif rows.limit(1).count() == 0:
         raise ValueError("The regressor's fit set has no tipped trips")
+    # Each boosting round is a pass over the fit rows; spread them over every
+    # core when the input came in fewer, larger partitions. Hashing the row
+    # identity keeps the layout the same on every run.
+    cores = spark.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < cores:
+        rows = rows.repartition(cores, *ID_COLUMNS)
     return Pipeline(stages=feature_stages() + [_estimator(stage, settings, spark)]).fit(rows)
 
 

@@ -242,3 +242,26 @@ def test_duplicate_rows_treat_nan_and_null_as_equal(spark):
                                 ("g", 1.0, "a")], schema)
     r = cleaning.duplicate_rows(df, "yellow").collect()
     assert [(x["source_file"], x["distinct_rows"], x["extra_copies"]) for x in r] == [("f", 1, 2)]
+
+
+def test_csv_lookup_and_geojson_readers(spark, scratch):
+    csv_path = f"{scratch}/taxi_zone_lookup.csv"
+    with open(csv_path, "w") as fh:
+        fh.write('LocationID,Borough,Zone,service_zone\n1,EWR,Newark Airport,EWR\n264,Unknown,N/A,N/A\n'
+                 '265,N/A,Outside of NYC,\n7,Queens,"Astoria ",Boro Zone\n')
+    got = {r["location_id"]: r for r in zone_source.read_zone_lookup(spark, csv_path).collect()}
+    assert got[264]["borough"] == "Unknown" and got[264]["zone"] is None
+    assert got[265]["borough"] is None and got[265]["service_zone"] is None
+    assert got[7]["zone"] == "Astoria "
+    doc = ('{"type": "FeatureCollection", "features": ['
+           '{"type": "Feature", "properties": {"zone": "Sq", "LocationID": 1, "borough": "B"},'
+           ' "geometry": {"type": "Polygon", "coordinates": [[[0,0],[4,0],[4,4],[0,4],[0,0]]]}},'
+           '{"type": "Feature", "properties": {"zone": "P", "LocationID": 2, "borough": "B"},'
+           ' "geometry": {"type": "Point", "coordinates": [1, 2]}}]}')
+    geo_path = f"{scratch}/zones.geojson"
+    with open(geo_path, "w") as fh:
+        fh.write(doc)
+    shapes = zone_source.read_zone_shapes(spark, geo_path)
+    assert [r["feature_pos"] for r in shapes.orderBy("feature_pos").collect()] == [0, 1]
+    c = geo.zone_centroids(shapes).collect()
+    assert [(r["zone"], round(r["lat"], 12), round(r["lon"], 12)) for r in c] == [("Sq", 1.6, 1.6)]

@@ -26,9 +26,9 @@ CARD = r"[0-9](?:[ -]?[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 _BYTE = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 
-#: A word, up to four separators, then a string of 8 to 80 characters with at least three digits.
+#: A word, up to four separators, then a string of 8 to 80 characters with "@" or at least three digits.
 CONTEXT = (r"(?<!\p{L})(\p{L}{2,24}+)[ =:\"'(]{1,4}+"
-           r"((?=(?:[A-Za-z@._%+/-]{0,76}+[0-9]){3})[A-Za-z0-9][A-Za-z0-9@._%+/-]{6,78}[A-Za-z0-9])(?![A-Za-z0-9])")
+           r"((?=[A-Za-z0-9._%+-]{1,64}+@|(?:[A-Za-z@._%+/-]{0,76}+[0-9]){3})[A-Za-z0-9][A-Za-z0-9@._%+/-]{6,78}[A-Za-z0-9])(?![A-Za-z0-9])")
 
 ROUNDS = 3
 #: A word is trusted from this share of known strings, among at least LEAST_SEEDS different ones.
@@ -104,7 +104,7 @@ def context_strings(text: Column, known: Column) -> Column:
             F.exists(known, lambda k: (k["start"] < m["stop"]) & (k["stop"] > start)).alias("seed"))
 
     kind = "struct<start:int,stop:int,value:string,word:string,seed:boolean>"
-    return F.when(text.rlike("[0-9][^0-9\\s]*[0-9]"), F.transform(located(text, CONTEXT), described)).otherwise(_no_spans(kind))
+    return F.when(text.rlike("@|[0-9][^0-9\\s]*+[0-9]"), F.transform(located(text, CONTEXT), described)).otherwise(_no_spans(kind))
 
 
 def trusted_words(strings: DataFrame, rounds: int = ROUNDS) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm.boosting import Trees, fit_trees
-from farebox.llm.statistics import feature_matrix
+from farebox.llm.statistics import FEATURES, feature_matrix
 from farebox.llm.tables import read_table
 from farebox.llm.words import slices, texts_of
 
@@ -44,7 +44,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMP
     # The sample's size is bounded, so it can be sent to the texts.
     rows = (documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
             .mapInArrow(_labelled, "features array<double>, quality int").toPandas())
-    x = np.array(rows["features"].tolist(), float).reshape(len(rows), -1)
+    x = np.array(rows["features"].tolist(), float).reshape(len(rows), len(FEATURES))
     y = rows["quality"].to_numpy(float)
     order = np.lexsort((y, *x.T))
     return fit_trees(x[order], y[order])

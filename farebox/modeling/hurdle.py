@@ -35,6 +35,8 @@ from farebox.sources.trips import ID_COLUMNS
 
 CLASSIFIER = "classifier"
 REGRESSOR = "regressor"
+#: Partitions of the fit rows, whatever the cluster. The caps per file bound what they hold.
+FIT_PARTITIONS = 16
 
 
 @dataclass(frozen=True)
@@ -47,9 +49,9 @@ class BoostSettings:
     seed: int = SEED
     max_depth: int = 5
     min_instances_per_node: int = 20
-    max_bins: int = 64
+    max_bins: int = 255
     holdout_fraction: float = 0.1
-    validation_tol: float = 0.001
+    validation_tol: float = 0.0
     checkpoint_interval: int = 10
 
 
@@ -108,12 +110,9 @@ def fit_stage(model_rows: DataFrame, stage: str, settings: BoostSettings = Boost
             raise ValueError("The classifier's fit set is empty or has a single class")
     elif rows.limit(1).count() == 0:
         raise ValueError("The regressor's fit set has no tipped trips")
-    # Each boosting round is a pass over the fit rows; spread them over every
-    # core when the input came in fewer, larger partitions. Hashing the row
-    # identity keeps the layout the same on every run.
-    cores = spark.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < cores:
-        rows = rows.repartition(cores, *ID_COLUMNS)
+    # The booster samples its split points partition by partition, so the same rows
+    # give the same trees only if they always lie in the same partitions and order.
+    rows = rows.repartition(FIT_PARTITIONS, *ID_COLUMNS).sortWithinPartitions(*ID_COLUMNS)
     return Pipeline(stages=feature_stages() + [_estimator(stage, settings, spark)]).fit(rows)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from farebox.session import checked_broadcast
 from farebox.config import METRIC_TIP_RATE
 
 POSITIONS = T.ArrayType(T.ArrayType(T.DoubleType()))
@@ -68,7 +69,7 @@ def zone_centroids(shapes: DataFrame) -> DataFrame:
 
 def zones_with_centroids(zones: DataFrame, centroids: DataFrame) -> DataFrame:
     """Zones that have a map point, with its position; others are dropped."""
-    pos = F.broadcast(centroids.select(F.col("zone").alias("pickup_zone"), "lat", "lon"))
+    pos = checked_broadcast(centroids.select(F.col("zone").alias("pickup_zone"), "lat", "lon"))
     return zones.join(pos, "pickup_zone", "inner")
 
 

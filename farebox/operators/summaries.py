@@ -18,16 +18,11 @@ from farebox.functions.features import rint_round
 def exact_money_mean(c: str) -> Column:
     """Mean of a money column that does not depend on summation order.
 
-    When every value is a whole number of cents, the cents are summed as exact
-    integers and divided once, giving the correctly rounded mean whatever the
-    partitioning (so half-way cases round the same way every run). Otherwise
-    it is the plain floating-point mean.
+    Amounts are added up as decimals with four places, so half-way cases round the
+    same way however the rows are split. Amounts up to 10**24 fit.
     """
-    x = F.col(c)
-    cents = F.round(x * 100)
-    whole = F.count(F.when(x.isNotNull() & (F.abs(x * 100 - cents) > 1e-6), 1)) == 0
-    exact = F.sum(cents.cast("long")).cast("double") / (F.count(x) * 100).cast("double")
-    return F.when(F.count(x) == 0, F.lit(None).cast("double")).when(whole, exact).otherwise(F.avg(x))
+    total = F.sum(F.col(c).cast("decimal(28,4)")).cast("double")
+    return F.when(F.count(c) > 0, total / F.count(c))
 
 
 def tip_measures(with_fare: bool = False) -> list[Column]:

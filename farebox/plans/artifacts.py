@@ -8,12 +8,17 @@ half-way leaves the previous complete outputs readable.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from farebox.config import FLEETS
+from farebox.modeling.hurdle import HurdleModel
 from farebox.operators import summaries
 from farebox.plans import models as model_jobs
+from farebox.plans.requests import features_of_requests, options_table
 from farebox.plans.summaries import sample_rows
 from farebox.plans.tables import tables_for
 from farebox.session import fresh_dir, work_dir
+from farebox.sources.requests import read_requests
 from farebox.sources.store import VersionedStore, write_json_document
 
 SUMMARY_SCHEMAS = {
@@ -98,15 +103,6 @@ def summary_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None
     return latest_published(spark, out, "zone_summary")
 
 
-def write_model_table(spark: SparkSession, model: DataFrame, output_dir: str) -> DataFrame:
-    """Store the model table partitioned by fleet and month in a new committed run."""
-    store = VersionedStore(spark, output_dir)
-    run_id, run_dir = store.new_run()
-    model.write.mode("errorifexists").partitionBy("taxi_type", "pickup_month").parquet(f"{run_dir}/model_table")
-    store.commit(run_id)
-    return spark.read.parquet(f"{run_dir}/model_table").select(*model.columns)
-
-
 def build_tip_artifacts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The offline build: model table, per-fleet models and metrics, summaries and profile.
 
@@ -122,8 +118,22 @@ def build_tip_artifacts(spark: SparkSession, data_dir: str, output_dir: str | No
         m.save(f"{run_dir}/models/{fleet}")
     metrics = model_jobs.hurdle_metrics(spark, data_dir).select(*model_jobs.EVAL_COLUMNS).persist()
     write_json_document(metrics, "taxi_type", list(model_jobs.EVAL_COLUMNS[1:]), run_dir)
+    options_table(spark, data_dir).write.mode("errorifexists").parquet(f"{run_dir}/zone_options")
     publish_summaries(spark, data_dir, f"{run_dir}/summaries")
     profile = summaries.dataset_profile(t.model_rows(), t.lookup().count())
     write_csv_table(profile, f"{run_dir}/dataset_profile", ["taxi_type"])
     store.commit(run_id)
     return metrics
+
+
+def score_with_stored_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Scores the request log with the newest complete build; fits nothing and reads no trips."""
+    root = output_dir or f"{work_dir(spark)}/artifacts"
+    build = VersionedStore(spark, root).latest()
+    if build is None:
+        raise FileNotFoundError(f"No complete build under {root}: run build_tip_artifacts first")
+    models = {f.name: HurdleModel.load(spark, f"{build}/models/{f.name}") for f in FLEETS}
+    asked = (read_requests(spark, f"{data_dir.rstrip('/')}/tip_requests.parquet")
+             .dropDuplicates(["request_id"]).where(F.col("taxi_type").isin(*models)))
+    options = spark.read.parquet(f"{build}/zone_options")
+    return model_jobs.score_requests_with(models, features_of_requests(asked, options))

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from farebox.operators import metrics
 from farebox.plans import sql
 from farebox.plans.tables import tables_for
-from farebox.sources.store import write_json_document, read_json_document
-from farebox.session import fresh_dir
+from farebox.session import work_dir
+from farebox.sources.store import VersionedStore, read_json_document, write_json_document
 
 
 def standin_score() -> Column:
@@ -156,6 +156,8 @@ def metrics_json_export(spark: SparkSession, data_dir: str, output_dir: str | No
                      "taxi_type", "precision_at_0_5", "recall_at_0_5", "f1_at_0_5"), "taxi_type", "full")
                  .join(regression_metrics(spark, data_dir).select("taxi_type", "rmse_log_tip", "mae_log_tip"),
                        "taxi_type", "full"))
-    out = output_dir or fresh_dir(spark, "metrics")
-    path = write_json_document(per_fleet, "taxi_type", list(METRIC_NAMES), out)
+    store = VersionedStore(spark, output_dir or f"{work_dir(spark)}/metrics")
+    run_id, run_dir = store.new_run()
+    path = write_json_document(per_fleet, "taxi_type", list(METRIC_NAMES), run_dir)
+    store.commit(run_id)
     return read_json_document(spark, path, list(METRIC_NAMES))

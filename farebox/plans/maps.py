@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.session import checked_broadcast
 from farebox.config import MAP_BOROUGH, METRIC_TIP_RATE
 from farebox.operators import geo, summaries
 from farebox.plans.summaries import zone_summary
@@ -31,7 +32,7 @@ def zones_with_centroids(spark: SparkSession, data_dir: str, taxi_type: str = "y
 
 def map_geometry_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary zones that cannot be drawn because no outline carries their name."""
-    cents = F.broadcast(zone_centroids(spark, data_dir).select(F.col("zone").alias("pickup_zone")))
+    cents = checked_broadcast(zone_centroids(spark, data_dir).select(F.col("zone").alias("pickup_zone")))
     return (zone_summary(spark, data_dir).join(cents, "pickup_zone", "left_anti")
             .select("taxi_type", "pickup_borough", "pickup_zone", "trips"))
 

@@ -1,7 +1,7 @@
 """Model jobs: feature layout, the two stages per fleet, evaluation and scoring.
 
-Fitted models are kept per session and data folder, so the several jobs that
-score with the same fleet models fit them once.
+Fitted models are kept with the folder's tables, so the several jobs that score
+with the same fleet models fit them once, and new trip files bring new models.
 """
 
 from __future__ import annotations
@@ -20,8 +20,6 @@ from farebox.plans.tables import tables_for
 from farebox.session import fresh_dir
 from farebox.sources.store import read_json_document, write_json_document
 
-_FITTED: dict[tuple, hurdle.HurdleModel] = {}
-
 
 def fleet_models(spark: SparkSession, data_dir: str,
                  settings: hurdle.BoostSettings = hurdle.BoostSettings()) -> dict[str, hurdle.HurdleModel]:
@@ -29,10 +27,10 @@ def fleet_models(spark: SparkSession, data_dir: str,
     t = tables_for(spark, data_dir)
     out = {}
     for fleet in config.FLEETS:
-        key = (id(spark), data_dir.rstrip("/"), fleet.name, settings)
-        if key not in _FITTED:
-            _FITTED[key] = hurdle.fit_hurdle(t.model_rows(), fleet.name, settings)
-        out[fleet.name] = _FITTED[key]
+        key = (fleet.name, settings)
+        if key not in t.models:
+            t.models[key] = hurdle.fit_hurdle(t.model_rows(), fleet.name, settings)
+        out[fleet.name] = t.models[key]
     return out
 
 
@@ -99,7 +97,9 @@ def hurdle_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(F.col("month_split").isin("train", "valid"), 1)).alias("samples_train_valid"),
         F.count(F.when(F.col("month_split") == "test", 1)).alias("samples_test"),
         F.avg(F.when(F.col("month_split") == "test", F.col("tip_given").cast("double"))).alias("tip_rate_test"))
-    scored = _union([m.score(_test_rows(spark, data_dir, fleet)) for fleet, m in models.items()])
+    scored = _union([m.score(_test_rows(spark, data_dir, fleet)).select(
+        "taxi_type", "tip_given", "tip_probability", "predicted_class", "log_tip_amount", "predicted_log_tip")
+        for fleet, m in models.items()]).persist()
     auc = metrics.exact_auc(scored, ["taxi_type"], "tip_given", "tip_probability").select("taxi_type", "roc_auc")
     thr = metrics.threshold_metrics(scored, ["taxi_type"], "tip_given", "predicted_class").select(
         "taxi_type", "precision_at_0_5", "recall_at_0_5", "f1_at_0_5")

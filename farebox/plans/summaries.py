@@ -8,6 +8,8 @@ from farebox.config import MAP_BOROUGH, MODEL_TABLE_COLUMNS, SEED, TOP_ZONES_K,
 from farebox.operators import sampling, summaries
 from farebox.plans import sql
 from farebox.plans.tables import tables_for
+from farebox.session import work_dir
+from farebox.sources.store import write_model_table
 
 _MEASURES = "count(*) AS trips, avg(tip_given) AS tip_rate, avg(tip_amount) AS avg_tip_amount"
 
@@ -18,14 +20,11 @@ _MEASURES = "count(*) AS trips, avg(tip_given) AS tip_rate, avg(tip_amount) AS a
 def prepare_model_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The model table: clean, features, capped sample per file, zone names; both fleets.
 
-    Written partitioned by fleet and month when ``output_dir`` is given (see
-    ``farebox.plans.artifacts.write_model_table`` for the versioned store).
+    Written partitioned by fleet and month as a new version under ``output_dir``, by
+    default the folder ``model-table`` of the session's work folder.
     """
-    t = tables_for(spark, data_dir)
-    if output_dir is not None:
-        from farebox.plans.artifacts import write_model_table
-        return write_model_table(spark, t.model_table(), output_dir)
-    return t.model_table()
+    model = tables_for(spark, data_dir).model_table()
+    return write_model_table(spark, model, output_dir or f"{work_dir(spark)}/model-table")
 
 
 PREPARE_MODEL_TABLE_SQL = sql.MODEL_BASE + "SELECT " + ", ".join(MODEL_TABLE_COLUMNS) + " FROM model"

@@ -16,6 +16,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.config import FLEETS, MODEL_TABLE_COLUMNS, SEED
@@ -33,6 +34,8 @@ class TripTables:
     seed: int = SEED
     _file_rows: list | None = None
     _model: DataFrame | None = None
+    #: Models fitted on these tables, by fleet and settings.
+    models: dict = field(default_factory=dict)
 
     def path(self, table: str) -> str:
         return f"{self.data_dir.rstrip('/')}/{table}.parquet"
@@ -106,15 +109,35 @@ class TripTables:
             self._model = None
 
 
-_OPEN: dict[tuple[int, str], TripTables] = {}
+_OPEN: dict[tuple[str, str], tuple[frozenset, TripTables]] = {}
+
+
+def _input_files(spark: SparkSession, tables: TripTables) -> frozenset:
+    """Path, size and time of every trip and lookup file, read from the listing alone."""
+    paths = [*tables.fleet_paths().values(), tables.path("zone_lookup")]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    return frozenset(tuple(r) for r in files.select("path", "length", "modificationTime").collect())
 
 
 def tables_for(spark: SparkSession, data_dir: str) -> TripTables:
-    """One ``TripTables`` per session and folder, so the model table is built once."""
-    key = (id(spark), data_dir.rstrip("/"))
-    if key not in _OPEN:
-        _OPEN[key] = TripTables(spark, data_dir)
-    return _OPEN[key]
+    """The folder's tables, kept for the application while its input files stay the same.
+
+    A new, changed or removed file gives fresh tables; the old model table is released.
+    """
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    for old in [k for k in _OPEN if k[0] != key[0]]:
+        del _OPEN[old]
+    try:
+        files = _input_files(spark, TripTables(spark, data_dir))
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return TripTables(spark, data_dir)  # a read names the table that is missing
+    if key not in _OPEN or _OPEN[key][0] != files:
+        if key in _OPEN:
+            _OPEN[key][1].release()
+        _OPEN[key] = files, TripTables(spark, data_dir)
+    return _OPEN[key][1]
 
 
 def without_ids(df: DataFrame) -> DataFrame:

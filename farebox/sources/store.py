@@ -44,7 +44,9 @@ class VersionedStore:
     def committed(self) -> list[str]:
         try:
             rows = self.spark.read.text(f"{self.root}/_commits/*").collect()
-        except AnalysisException:
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
         return sorted({r["value"] for r in rows})
 
@@ -66,27 +68,20 @@ class BatchStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _commits(self) -> DataFrame | None:
+    def committed(self, batch_id: int | None = None) -> dict[int, str]:
+        """batch id -> the first committed attempt folder of that batch (of one batch, if given)."""
+        marks = f"{self.root}/_commits/{'' if batch_id is None else f'{batch_id}-'}*"
         try:
-            return self.spark.read.schema("value string").text(f"{self.root}/_commits/*")
-        except AnalysisException:
-            return None
-
-    def committed(self) -> dict[int, str]:
-        """batch id -> the first committed attempt folder of that batch."""
-        marks = self._commits()
-        if marks is None:
+            rows = self.spark.read.schema("value string").text(marks).collect()
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
             return {}
-        out: dict[int, str] = {}
-        for r in marks.collect():
-            batch, attempt = r["value"].split("/")
-            b = int(batch)
-            if b not in out or attempt < out[b]:
-                out[b] = attempt
-        return {b: f"{self.root}/batch={b}/attempt={a}" for b, a in out.items()}
+        attempts = sorted((int(b), a) for b, a in (r["value"].split("/") for r in rows))
+        return {b: f"{self.root}/batch={b}/attempt={a}" for b, a in reversed(attempts)}
 
     def is_committed(self, batch_id: int) -> bool:
-        return batch_id in self.committed()
+        return bool(self.committed(batch_id))
 
     def write(self, batch_id: int, frames: dict[str, DataFrame]) -> bool:
         if self.is_committed(batch_id):
@@ -133,3 +128,12 @@ def read_json_document(spark: SparkSession, path: str, fields: list[str]) -> Dat
     flat = doc.select(F.explode("doc").alias("taxi_type", "m"))
     pairs = F.array(*[F.struct(F.lit(f).alias("metric"), F.col("m")[f].alias("value")) for f in fields])
     return flat.select("taxi_type", F.inline(pairs))
+
+
+def write_model_table(spark: SparkSession, model: DataFrame, output_dir: str) -> DataFrame:
+    """Store the model table partitioned by fleet and month in a new committed run."""
+    store = VersionedStore(spark, output_dir)
+    run_id, run_dir = store.new_run()
+    model.write.mode("errorifexists").partitionBy("taxi_type", "pickup_month").parquet(f"{run_dir}/model_table")
+    store.commit(run_id)
+    return spark.read.parquet(f"{run_dir}/model_table").select(*model.columns)

@@ -14,6 +14,7 @@ row copy at most once, repeatably and independently of partitioning.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.config import FLEETS, Fleet
+from farebox.session import checked_broadcast
 
 D = T.DoubleType()
 I = T.IntegerType()
@@ -72,15 +74,34 @@ SCAN_SCHEMA = _schema([
 
 
 def read_raw(spark: SparkSession, path: str, fleet: Fleet, with_ids: bool = True) -> DataFrame:
-    """Raw rows of one fleet, declared schema, plus the row identity columns."""
-    df = spark.read.schema(RAW_SCHEMAS[fleet.name]).parquet(path)
-    if with_ids:
-        df = df.select(
-            "*",
-            F.col("_metadata.file_name").alias("_file_name"),
-            F.col("_metadata.row_index").alias("_row_index"),
-        )
-    return df
+    """Raw rows of one fleet, declared schema, plus the row identity columns.
+
+    A table that names each row's delivery file is read in one scan. Monthly files
+    as delivered do not; there the row's own file gives the name.
+    """
+    listed = spark.read.parquet(path)
+    if "source_file" in listed.columns:
+        df = spark.read.schema(RAW_SCHEMAS[fleet.name]).parquet(path)
+        ids = (F.col("_metadata.file_name").alias("_file_name"), F.col("_metadata.row_index").alias("_row_index"))
+        return df.select("*", *ids) if with_ids else df
+    df = _read_delivered(spark, listed.inputFiles(), fleet)
+    return df if with_ids else df.drop(*ID_COLUMNS)
+
+
+def _read_delivered(spark: SparkSession, files: list[str], fleet: Fleet) -> DataFrame:
+    """Monthly files whose column types may differ: equal ones are read together, then cast."""
+    groups: dict[str, list[str]] = {}
+    for file in sorted(files):
+        groups.setdefault(spark.read.parquet(file).schema.json(), []).append(file)
+    declared = [f for f in RAW_SCHEMAS[fleet.name].fields if f.name != "source_file"]
+    frames = []
+    for members in groups.values():
+        part = spark.read.parquet(*members)
+        name = F.col("_metadata.file_name")
+        frames.append(part.select(
+            *[(F.col(f.name) if f.name in part.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in declared],
+            name.alias("source_file"), name.alias("_file_name"), F.col("_metadata.row_index").alias("_row_index")))
+    return reduce(DataFrame.unionByName, frames)
 
 
 def raw_clean_predicate(fleet: Fleet) -> Column:
@@ -175,20 +196,9 @@ def file_months(trips: DataFrame) -> DataFrame:
     )
 
 
-def month_lookup(file_month_rows: list) -> Column:
-    """A map literal ``(taxi_type, source_file) -> pickup_month`` from collected file rows.
-
-    The file list holds one entry per delivery file, so it is small and bounded
-    by the number of deliveries, not by the number of trips.
-    """
-    pairs: list[Column] = []
-    for r in file_month_rows:
-        pairs.extend([F.lit(f"{r['taxi_type']}\u0000{r['source_file']}"), F.lit(int(r["pickup_month"]))])
-    if not pairs:
-        return F.lit(None).cast("int")
-    mapping = F.create_map(*pairs)
-    return mapping[F.concat(F.col("taxi_type"), F.lit("\u0000"), F.col("source_file"))]
-
-
 def with_file_month(trips: DataFrame, file_month_rows: list) -> DataFrame:
-    return trips.withColumn("pickup_month", month_lookup(file_month_rows))
+    """Adds pickup_month from the file list, which has one row per delivery file."""
+    months = [(r["taxi_type"], r["source_file"], int(r["pickup_month"])) for r in file_month_rows]
+    listed = trips.sparkSession.createDataFrame(months, "taxi_type string, source_file string, pickup_month int")
+    return (trips.join(checked_broadcast(listed), ["taxi_type", "source_file"], "left")
+            .select(*trips.columns, "pickup_month"))

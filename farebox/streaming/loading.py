@@ -22,8 +22,7 @@ MANIFEST_SCHEMA = T.StructType([
 ])
 
 
-def ingest_files(spark: SparkSession, paths: dict[str, str], store_dir: str, files_per_batch: int = 1,
-                 timeout_s: int | None = None) -> DataFrame:
+def ingest_files(spark: SparkSession, paths: dict[str, str], store_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Append each newly arrived file's clean rows to the stored table, exactly once.
 
     The file stream source's checkpoint lists the files already taken, so a
@@ -51,7 +50,7 @@ def ingest_files(spark: SparkSession, paths: dict[str, str], store_dir: str, fil
 
         q = (trips.writeStream.option("checkpointLocation", f"{store_dir}/checkpoint/{fleet.name}")
              .foreachBatch(handle).trigger(availableNow=True).start())
-        q.awaitTermination(timeout_s)
+        q.awaitTermination()
         if q.exception() is not None:
             raise RuntimeError(str(q.exception()))
     return ingest_report(spark, store_dir)

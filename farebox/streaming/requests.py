@@ -16,7 +16,7 @@ SCORE_COLUMNS = ("request_id", "taxi_type", "tip_probability", "conditional_tip"
 
 
 def score_request_stream(spark: SparkSession, source: str, models: dict[str, HurdleModel], options: DataFrame,
-                         out_dir: str, files_per_batch: int | None = None, timeout_s: int | None = None) -> DataFrame:
+                         out_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Append one score row per new request id to a Parquet table, exactly once.
 
     ``dropDuplicates`` on the request id keeps every id seen in the stream's
@@ -36,7 +36,7 @@ def score_request_stream(spark: SparkSession, source: str, models: dict[str, Hur
     q = (scored.writeStream.format("parquet").outputMode("append")
          .option("checkpointLocation", f"{out_dir}/checkpoint").option("path", f"{out_dir}/scores")
          .trigger(availableNow=True).start())
-    q.awaitTermination(timeout_s)
+    q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
     return spark.read.parquet(f"{out_dir}/scores")

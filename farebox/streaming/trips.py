@@ -14,7 +14,7 @@ and bounded by delivery files, hours or zones, not by trips.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
@@ -52,12 +52,11 @@ def stream_trips(spark: SparkSession, paths: dict[str, str], files_per_batch: in
     return out
 
 
-def run_available(stream: DataFrame, checkpoint: str, handle_batch, output_mode: str = "complete",
-                  timeout_s: int | None = None) -> None:
+def run_available(stream: DataFrame, checkpoint: str, handle_batch, output_mode: str = "complete") -> None:
     """Process everything that has arrived, then stop (``availableNow``)."""
     q = (stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
          .foreachBatch(handle_batch).trigger(availableNow=True).start())
-    q.awaitTermination(timeout_s)
+    q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
 
@@ -143,12 +142,16 @@ HOUR_SCHEMA = T.StructType([
 ])
 
 
+def wall_clock_hour(time: Column) -> Column:
+    """The hour of a local time, without passing through any time zone."""
+    return F.make_timestamp_ntz(F.year(time), F.month(time), F.day(time), F.hour(time), F.lit(0), F.lit(0))
+
+
 def hour_windows_stream(spark: SparkSession, paths: dict[str, str], out_dir: str,
                         files_per_batch: int | None = None) -> DataFrame:
     """Trips and tipping per fleet and one-hour pickup window, late rows included."""
     clean = cleaning.clean_trips(stream_trips(spark, paths, files_per_batch))
-    agg = clean.groupBy("taxi_type", F.date_trunc("hour", "pickup_datetime").cast("timestamp_ntz")
-                        .alias("window_start")).agg(
+    agg = clean.groupBy("taxi_type", wall_clock_hour(F.col("pickup_datetime")).alias("window_start")).agg(
         F.count(F.lit(1)).alias("trips"),
         F.avg(F.when(F.col("tip_amount") > 0, 1.0).otherwise(0.0)).alias("tip_rate"),
         F.avg("tip_amount").alias("avg_tip_amount"))

@@ -26,7 +26,7 @@ from farebox.llm.words import Texts, hash_spans, mix, slices, texts_of
 
 SPACE = "▁"
 #: Distinct units that a worker remembers.
-REMEMBERED = 1 << 20
+REMEMBERED = 1 << 18
 _PRIME = np.uint64(0x100000001B3)
 
 

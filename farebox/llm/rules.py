@@ -60,8 +60,9 @@ def log_ratios(documents: DataFrame, trusted: DataFrame) -> np.ndarray:
     ``trusted`` holds the doc_id of trusted documents. Every bucket counts once
     more than it occurs, so none is impossible; without trusted text all are 0.
     """
-    marked = (documents.select("doc_id", "text")
-              .join(trusted.select("doc_id", F.lit(True).alias("trusted")).distinct(), "doc_id", "left")
+    # Trusted ids grow with the corpus, so they are merged with it at any size, never broadcast.
+    ids = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct().hint("merge")
+    marked = (documents.select("doc_id", "text").join(ids, "doc_id", "left")
               .select("text", F.coalesce("trusted", F.lit(False)).alias("trusted")))
     counts = (marked.mapInArrow(_counted, "bucket long, corpus long, target long")
               .groupBy("bucket").agg(F.sum("corpus"), F.sum("target")).collect())

@@ -49,9 +49,9 @@ class BoostSettings:
     seed: int = SEED
     max_depth: int = 5
     min_instances_per_node: int = 20
-    max_bins: int = 255
+    max_bins: int = 64
     holdout_fraction: float = 0.1
-    validation_tol: float = 0.0
+    validation_tol: float = 0.001
     checkpoint_interval: int = 10
 
 

@@ -8,12 +8,14 @@ parts, and two sets agree on a register about as often as they overlap.
 1. Every text is read once and becomes a row of registers. Equal sets become one
    node, so exact copies never meet each other.
 2. Bands of registers put nodes into buckets. A small bucket yields all its pairs.
-   In a larger one every node is paired with the bucket's hub, the node that shares
-   most buckets with others: the text that near copies were made from. The pairs
-   grow with the number of nodes, never with the square of a group.
+   In a larger one every node is first paired with the bucket's hub, the node that
+   shares most buckets with others: the text that near copies were made from.
 3. A joint likelihood over the registers drops pairs that are clearly apart; the
-   rest are compared on their full shingle sets.
-4. Connected links form the groups; the smallest doc_id of a group stands for it.
+   rest are compared on their full shingle sets, and connected links form groups.
+4. A large bucket may still hold several groups. Its nodes outside the largest one
+   are compared, on full sets and in blocks of bounded size, with the whole bucket,
+   so no link is lost; only links that join two groups leave a block.
+5. The smallest doc_id of a group stands for it.
 """
 
 from __future__ import annotations
@@ -34,8 +36,10 @@ from farebox.llm.words import (
 BANDS, ROWS = 30, 5
 #: Registers are floor(1 - log(draw / RATE) / log(BASE)), cut off at 0 and TOP.
 BASE, RATE, TOP = 1.001, 20.0, 65_535
-#: In buckets of up to this many nodes, every pair is compared.
+#: In buckets of up to this many nodes, every pair is compared at once.
 SMALL_BUCKET = 8
+#: About how many shingles each side of a block holds when a large bucket is searched again.
+BLOCK_SHINGLES = 1_000_000
 #: How far an estimate may fall short of the wanted similarity and still be verified.
 MARGIN = 0.15
 
@@ -170,12 +174,68 @@ def _confirmed(percent: int):
     return run
 
 
-def candidate_pairs(nodes: DataFrame) -> DataFrame:
-    """Distinct pairs (a < b) of nodes that share a bucket, linear in the number of nodes."""
-    bucket = Window.partitionBy("band")
-    shared = stored(
-        nodes.select("node", F.explode("bands").alias("band"))
-        .withColumn("members", F.count("*").over(bucket)).where("members > 1"), "buckets")
+def _joining(percent: int):
+    def run(outside: pa.Table, bucket: pa.Table) -> pa.Table:
+        links = []
+        if len(outside) and len(bucket):
+            sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in bucket.column("shingles")]
+            nodes, roots = bucket.column("node").to_numpy(), bucket.column("root").to_numpy()
+            sizes = np.array([len(s) for s in sets])
+            starts = np.cumsum(sizes) - sizes
+            known, codes = np.unique(np.concatenate(sets), return_inverse=True)
+            for node, root, own in zip(outside.column("node").to_pylist(), outside.column("root").to_pylist(),
+                                       outside.column("shingles")):
+                own = np.frombuffer(own.as_buffer(), np.uint64)
+                at = np.minimum(np.searchsorted(known, own), len(known) - 1)
+                has = np.zeros(len(known), np.int32)
+                has[at[known[at] == own]] = 1
+                shared = np.add.reduceat(has[codes], starts)
+                near = np.flatnonzero((100 * shared >= percent * (len(own) + sizes - shared)) & (roots != root))
+                # One link to a group is enough to join it.
+                links.extend((node, nodes[near[i]]) for i in np.unique(roots[near], return_index=True)[1])
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
+
+    return run
+
+
+def joining_links(shared: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between nodes of one large bucket that are in different groups so far.
+
+    ``shared`` has a row per bucket and node, ``roots`` the group of every linked node.
+    Both sides of a comparison are cut into blocks by the number of their shingles.
+    """
+    inside = (shared.where(f"members > {SMALL_BUCKET}").join(roots, "node", "left")
+              .select("band", "node", "n_shingles", F.coalesce("root", "node").alias("root")))
+    groups = inside.groupBy("band", "root").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"))
+    mixed = (groups.groupBy("band").agg(
+                F.max_by("root", F.struct("n", "root")).alias("largest"), F.sum("size").alias("all"),
+                F.max_by("size", F.struct("n", "root")).alias("inner"), F.count("*").alias("groups"))
+             .where("groups > 1").select(
+                 "band", "largest", F.ceil(F.col("all") / BLOCK_SHINGLES).alias("columns"),
+                 F.ceil((F.col("all") - F.col("inner")) / BLOCK_SHINGLES).alias("rows")))
+    members = stored(inside.join(mixed, "band"), "mixed-buckets")
+
+    def blocks(side: DataFrame, own: str, other: str) -> DataFrame:
+        placed = side.select("band", "node", "root", F.pmod(F.xxhash64("node"), F.col(own)).alias(own),
+                             F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)).join(sets, "node")
+        # New names for the columns, as both sides come from the same tables.
+        return placed.select(*[F.col(c).alias(c) for c in ("band", "rows", "columns", "node", "root", "shingles")])
+
+    key = ["band", "rows", "columns"]
+    outside = blocks(members.where("root <> largest"), "rows", "columns").groupBy(*key)
+    bucket = blocks(members, "columns", "rows").groupBy(*key)
+    return outside.cogroup(bucket).applyInArrow(_joining(percent), "a long, b long")
+
+
+def shared_buckets(nodes: DataFrame) -> DataFrame:
+    """One row per node and bucket that holds other nodes too, with the bucket's number of nodes."""
+    return (nodes.select("node", "n_shingles", F.explode("bands").alias("band"))
+            .withColumn("members", F.count("*").over(Window.partitionBy("band"))).where("members > 1"))
+
+
+def candidate_pairs(shared: DataFrame) -> DataFrame:
+    """Distinct pairs (a < b): all of small buckets, those with the hub of large ones."""
     central = shared.groupBy("node").agg(F.sum("members").alias("weight"))
     hubs = (shared.where(f"members > {SMALL_BUCKET}").join(central, "node")
             .groupBy("band").agg(F.max_by("node", F.struct("weight", "node")).alias("hub")))
@@ -206,14 +266,16 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     firsts = sketches.where("node is not null and doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     nodes = stored(sketches.join(firsts, ["node", "doc_id"]).dropDuplicates(["node"]), "nodes")
 
-    pairs = candidate_pairs(nodes)
+    shared = stored(shared_buckets(nodes), "buckets")
+    pairs = candidate_pairs(shared)
     for side in ("a", "b"):
         pairs = pairs.join(nodes.select(
             F.col("node").alias(side), F.col("registers").alias(f"registers_{side}"),
             F.col("n_shingles").alias(f"size_{side}")), side)
     pairs = stored(pairs.mapInArrow(_promising(percent / 100 - MARGIN), "a long, b long"), "pairs")
 
-    wanted = (pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = (pairs.select(F.explode(F.array("a", "b")).alias("node"))
+              .union(shared.where(f"members > {SMALL_BUCKET}").select("node")).distinct()
               .join(nodes.select("node", "doc_id", "n_shingles"), "node"))
     sets = (documents.select("doc_id", "text").join(wanted, "doc_id")
             .select("node", "text").mapInArrow(_sets(shingle_words), "node long, shingles binary"))
@@ -225,6 +287,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     links = compared.mapInArrow(_confirmed(percent), "a long, b long")
 
     roots = connected_components(links)
+    roots = connected_components(roots.toDF("a", "b").union(joining_links(shared, roots, sets, percent)))
     rooted = firsts.join(roots, "node", "left").select(
         "node", "doc_id", F.coalesce("root", "node").alias("root"))
     groups = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))

@@ -313,3 +313,26 @@ def test_near_duplicates_equal_brute_force(spark, documents, nothing):
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(100)] + [(300, 200), (5, 5)], "a long, b long")
     assert {r.node: r.root for r in connected_components(links).collect()} == {**{i: 0 for i in range(1, 101)}, 300: 200}
+
+
+def test_large_groups_lose_no_link(spark, monkeypatch):
+    """Copies with so many changes that most are linked with each other, not with their source."""
+    monkeypatch.setattr(neardup, "BLOCK_SHINGLES", 2_000)
+    rng = random.Random(11)
+    base = [f"w{i}" for i in range(120)]
+    texts = []
+    for family in range(40):
+        changed = {at: f"f{family}" for at in rng.sample(range(120), 5)}
+        for copy in range(3):
+            mine = changed | {rng.randrange(120): f"c{family}x{copy}"}
+            texts.append(" ".join(mine.get(i, w) for i, w in enumerate(base)))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    sets = [{tuple(t.split()[i:i + 4]) for i in range(117)} for t in texts]
+    root = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    assert len(set(root)) > 10
+    assert {r.doc_id: r.component_id for r in neardup.near_duplicates(df, shingle_words=4).collect()} == dict(enumerate(root))

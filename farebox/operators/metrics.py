@@ -32,7 +32,8 @@ def exact_auc(df: DataFrame, keys: list[str], label: str, score: str, buckets: i
         F.sum(lab).alias("_pos"), F.sum(1.0 - lab).alias("_neg"))
     bounds = per_score.groupBy(*keys).agg(F.min(score).alias("_lo"), F.max(score).alias("_hi"))
     width = F.greatest(F.col("_hi") - F.col("_lo"), F.lit(1e-300))
-    sliced = per_score.join(bounds, keys).withColumn(
+    # One row per group, so it can be sent everywhere; the few groups would make a lopsided shuffle.
+    sliced = per_score.join(F.broadcast(bounds), keys).withColumn(
         "_b", F.least(F.floor((F.col(score) - F.col("_lo")) / width * buckets), F.lit(buckets - 1)).cast("int"))
     per_bucket = sliced.groupBy(*keys, "_b").agg(F.sum("_neg").alias("_bneg"))
     wb = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
@@ -81,13 +82,17 @@ def _safe_ratio(num: Column, den: Column) -> Column:
     return F.when(den > 0, num.cast("double") / den.cast("double")).otherwise(F.lit(0.0))
 
 
-def threshold_metrics(df: DataFrame, keys: list[str], label: str, predicted: str) -> DataFrame:
-    """tp, fp, fn and precision, recall, F1 of class 1; each ratio 0 when undefined."""
+def threshold_metrics(df: DataFrame, keys: list[str], label: str, predicted: str, *also: Column) -> DataFrame:
+    """tp, fp, fn and precision, recall, F1 of class 1; each ratio 0 when undefined.
+
+    Further aggregates given in ``also`` are computed in the same pass.
+    """
     pos, pred = F.col(label) == 1, F.col(predicted) == 1
     counts = df.groupBy(*keys).agg(
         F.count(F.when(pos & pred, 1)).alias("tp"),
         F.count(F.when(~pos & pred, 1)).alias("fp"),
         F.count(F.when(pos & ~pred, 1)).alias("fn"),
+        *also,
     )
     p = _safe_ratio(F.col("tp"), F.col("tp") + F.col("fp"))
     r = _safe_ratio(F.col("tp"), F.col("tp") + F.col("fn"))
@@ -99,14 +104,15 @@ def threshold_metrics(df: DataFrame, keys: list[str], label: str, predicted: str
     )
 
 
+def log_tip_errors(target: str, predicted: str) -> list[Column]:
+    """RMSE and MAE as aggregates; rows without a prediction or target don't count."""
+    err = F.col(predicted) - F.col(target)
+    return [F.sqrt(F.avg(err * err)).alias("rmse_log_tip"), F.avg(F.abs(err)).alias("mae_log_tip")]
+
+
 def regression_metrics(df: DataFrame, keys: list[str], target: str, predicted: str) -> DataFrame:
     """rows, RMSE and MAE of a prediction, on the scale given (no clamping)."""
-    err = F.col(predicted) - F.col(target)
-    return df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sqrt(F.avg(err * err)).alias("rmse_log_tip"),
-        F.avg(F.abs(err)).alias("mae_log_tip"),
-    )
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"), *log_tip_errors(target, predicted))
 
 
 def hurdle_combine(probability: Column, log_prediction: Column) -> tuple[Column, Column]:

@@ -95,6 +95,8 @@ def capped_sample(
 def preview_rows(df: DataFrame, n: int, seed: int, id_cols: tuple[str, ...] = ID_COLUMNS) -> DataFrame:
     """Exactly ``min(n, rows)`` distinct row copies, the same for the same seed and input.
 
+    With the columns of the result as ``id_cols``, rows that tie are equal, so the
+    choice does not depend on how the input is laid out in files either.
     Planned as a distributed top-k (each task keeps ``n`` rows), so nothing
     larger than ``n`` rows per task is ever gathered.
     """

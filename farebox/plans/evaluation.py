@@ -32,7 +32,7 @@ def standin_log_tip() -> Column:
 
 
 def _test_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables_for(spark, data_dir).features(keep_ids=False).where(F.col("month_split") == "test")
+    return tables_for(spark, data_dir).test_features()
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,16 +111,15 @@ def fleet_month_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     test = _test_features(spark, data_dir).withColumns({
         "s": standin_score(),
         "predicted_class": (standin_probability() >= 0.5).cast("int"),
-        "y_hat": standin_log_tip(),
+        "y_hat": F.when(F.col("tip_given") == 1, standin_log_tip()),
     })
-    base = test.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"),
-                                   F.avg(F.col("tip_given").cast("double")).alias("tip_rate"))
     auc = metrics.exact_auc(test, keys, "tip_given", "s").select(*keys, "roc_auc")
-    thr = metrics.threshold_metrics(test, keys, "tip_given", "predicted_class").select(
-        *keys, "precision_at_0_5", "recall_at_0_5", "f1_at_0_5")
-    reg = metrics.regression_metrics(test.where(F.col("tip_given") == 1), keys, "log_tip_amount", "y_hat").select(
-        *keys, "rmse_log_tip", "mae_log_tip")
-    return base.join(auc, keys, "left").join(thr, keys, "left").join(reg, keys, "left")
+    rest = metrics.threshold_metrics(
+        test, keys, "tip_given", "predicted_class", F.count(F.lit(1)).alias("rows"),
+        F.avg(F.col("tip_given").cast("double")).alias("tip_rate"), *metrics.log_tip_errors("log_tip_amount", "y_hat"))
+    return rest.join(auc, keys, "left").select(
+        *keys, "rows", "tip_rate", "roc_auc", "precision_at_0_5", "recall_at_0_5", "f1_at_0_5",
+        "rmse_log_tip", "mae_log_tip")
 
 
 FLEET_MONTH_METRICS_SQL = sql.TRIP_BASE + f""", t AS (SELECT *, {_SCORE_SQL} AS s,

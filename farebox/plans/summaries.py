@@ -103,7 +103,7 @@ FROM model GROUP BY ALL"""
 def sample_rows(spark: SparkSession, data_dir: str, n: int = 500, seed: int = SEED) -> DataFrame:
     """A repeatable preview of ``n`` model-table rows from both fleets together."""
     rows = tables_for(spark, data_dir).model_rows()
-    return sampling.preview_rows(rows, n, seed).select(*MODEL_TABLE_COLUMNS)
+    return sampling.preview_rows(rows, n, seed, id_cols=MODEL_TABLE_COLUMNS).select(*MODEL_TABLE_COLUMNS)
 
 
 # --- views on the zone summary ---------------------------------------------------

@@ -18,8 +18,9 @@ from dataclasses import dataclass, field
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from farebox.config import FLEETS, MODEL_TABLE_COLUMNS, SEED
+from farebox.config import FLEETS, MODEL_TABLE_COLUMNS, SEED, TRAIN_MONTHS, VALID_MONTHS
 from farebox.operators import cleaning, enrich, sampling
 from farebox.sources import trips as trip_source
 from farebox.sources import zones as zone_source
@@ -72,6 +73,14 @@ class TripTables:
     def features(self, keep_ids: bool = True) -> DataFrame:
         return cleaning.trip_features(self.clean(keep_ids=keep_ids), keep_ids=keep_ids)
 
+    def test_features(self) -> DataFrame:
+        """Features of the test months. The filter on file names reaches the Parquet scan."""
+        fitted = (*TRAIN_MONTHS, *VALID_MONTHS)
+        files = [r["source_file"] for r in self.file_rows() if r["source_file"] and r["pickup_month"] not in fitted]
+        name = F.col("source_file")
+        wanted = self.clean(keep_ids=False).where(name.isin(files) | name.isNull())
+        return cleaning.trip_features(wanted, keep_ids=False).where(F.col("month_split") == "test")
+
     # Zones ---------------------------------------------------------------------
     def lookup(self) -> DataFrame:
         return zone_source.read_zone_lookup(self.spark, self.path("zone_lookup"))

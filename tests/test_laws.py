@@ -2,6 +2,7 @@
 against brute-force answers computed here."""
 
 import json
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -143,3 +144,17 @@ def test_summary_roundtrip_keeps_text(spark, sf01):
     zs = summaries.zone_summary(spark, sf01)
     assert back.exceptAll(zs).count() == 0 and zs.exceptAll(back).count() == 0
     assert back.where(F.col("pickup_zone").isNull()).count() == 0
+
+
+def test_preview_is_the_same_in_another_file_layout(spark, sf01, tmp_path):
+    for table in ("yellow_trips", "green_trips", "zone_lookup"):
+        rows = spark.read.parquet(f"{sf01}/{table}.parquet")
+        rows.repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    before, after = (Counter(map(str, summaries.sample_rows(spark, d).collect())) for d in (sf01, str(tmp_path)))
+    assert before == after and before.total() == 500
+
+
+def test_metrics_read_only_the_test_months(spark, sf01, capsys):
+    evaluation.threshold_metrics(spark, sf01).explain("formatted")
+    pushed = [line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters")]
+    assert len(pushed) >= 2 and all("source_file" in line for line in pushed if "fare_amount" in line)

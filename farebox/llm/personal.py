@@ -1,8 +1,8 @@
 """Personal data: fixed patterns, then identifiers found by the words around them.
 
 Emails, network addresses, payment cards and phone numbers have patterns of their
-own. What those find are seeds. Every identifier-like string in the corpus is tied
-to the word before it; words and strings form a graph. A word is trusted as far as
+own. What those find are seeds. Every seed and every other identifier-like string in
+the corpus is tied to the word before it; words and strings form a graph. A word is trusted as far as
 the strings after it are known personal data, a string as far as the words before
 it are trusted, and the two are weighed in turn. Strings after words that end up
 highly trusted are personal data too, though no pattern knows them.
@@ -26,9 +26,20 @@ CARD = r"[0-9](?:[ -]?[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 _BYTE = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 
-#: A word, up to four separators, then a string of 8 to 80 characters with "@" or at least three digits.
-CONTEXT = (r"(?<!\p{L})(\p{L}{2,24}+)[ =:\"'(]{1,4}+"
-           r"((?=[A-Za-z0-9._%+-]{1,64}+@|(?:[A-Za-z@._%+/-]{0,76}+[0-9]){3})[A-Za-z0-9][A-Za-z0-9@._%+/-]{6,78}[A-Za-z0-9])(?![A-Za-z0-9])")
+#: A word, a full stop if it is abbreviated, and what may stand between it and the string it introduces.
+_WORD = r"(?<!\p{L})(\p{L}{2,24}+)\.?+"
+_MARKS = "[ =:\"'(]"
+#: The word at the end of the text before a string, and how far back that text must reach.
+WORD_BEFORE, BEFORE = rf"{_WORD}{_MARKS}{{1,4}}+$", 32
+
+#: At least seven digits in groups, as in "(415) 555-0123" or "DE89 3704 0044"; after a blank comes no lone digit and no network address.
+_GROUPED = (r"[+(]{0,2}+[A-Za-z]{0,4}+[0-9]"
+            r"(?:(?:[./-]|\)[ -]?+| [/-] | \(?+(?=[0-9]{2})(?![0-9]{1,3}+(?:\.[0-9]{1,3}+){3}))?+[0-9]){6,30}(?![A-Za-z0-9]|[@._%+/-][A-Za-z0-9])")
+#: 8 to 80 characters without blanks, with "@" or at least three digits.
+_SOLID = (r"\+?+(?=[A-Za-z0-9._%+-]{1,64}+@|(?:[A-Za-z@._%+/-]{0,76}+[0-9]){3})"
+          r"[A-Za-z0-9][A-Za-z0-9@._%+/-]{6,78}[A-Za-z0-9](?![A-Za-z0-9])")
+#: A word, up to four separators, then an identifier-like string. A bracket around an area code belongs to the string.
+CONTEXT = rf"{_WORD}(?:(?!\(\+?[0-9]{{1,5}}\)){_MARKS}){{1,4}}+({_GROUPED}|{_SOLID})"
 
 ROUNDS = 3
 #: A word is trusted from this share of known strings, among at least LEAST_SEEDS different ones.
@@ -64,47 +75,63 @@ KINDS = {
 
 
 def located(text: Column, pattern: str) -> Column:
-    """Every match of a pattern with its place: array of (start, stop, value), stop excluded."""
-    gaps = F.transform(F.split(text, pattern, -1), F.length)
+    """Every match of a pattern: array of (start, stop, value, before), stop excluded; before: the end of the text between it and the last match."""
+    gaps = F.transform(F.split(text, pattern, -1), lambda gap: F.struct(
+        F.length(gap).alias("size"), F.right(gap, F.lit(BEFORE)).alias("end")))
+    gap = lambda done: F.get(done["gaps"], done["n"])
     step = lambda done, m: F.struct(
         (done["n"] + 1).alias("n"),
-        (done["at"] + F.get(done["gaps"], done["n"]) + F.length(m)).alias("at"),
+        (done["at"] + gap(done)["size"] + F.length(m)).alias("at"),
         done["gaps"].alias("gaps"),
         F.array_append(done["out"], F.struct(
-            (done["at"] + F.get(done["gaps"], done["n"])).alias("start"),
-            (done["at"] + F.get(done["gaps"], done["n"]) + F.length(m)).alias("stop"),
-            m.alias("value"))).alias("out"))
+            (done["at"] + gap(done)["size"]).alias("start"),
+            (done["at"] + gap(done)["size"] + F.length(m)).alias("stop"),
+            m.alias("value"), gap(done)["end"].alias("before"))).alias("out"))
     start = F.struct(F.lit(0).alias("n"), F.lit(0).alias("at"), gaps.alias("gaps"),
-                     _no_spans("struct<start:int,stop:int,value:string>").alias("out"))
+                     _no_spans("struct<start:int,stop:int,value:string,before:string>").alias("out"))
     return F.aggregate(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), start, step, lambda done: done["out"])
 
 
 def pattern_spans(text: Column) -> Column:
-    """Spans of the fixed kinds by start, then by kind; matches that fail their test are left out."""
+    """Spans of the fixed kinds by start, then by kind, each with its value and the lower-case word before it, if any.
+
+    Matches that fail their test are left out.
+    """
     def of_kind(rank: int, kind: str) -> Column:
         pattern, sign, valid = KINDS[kind]
         spans = F.transform(
             F.filter(located(text, pattern), lambda m: valid(m["value"])),
             lambda m: F.struct(m["start"].alias("start"), F.lit(rank).alias("rank"),
-                               m["stop"].alias("stop"), F.lit(kind).alias("kind")))
-        return F.when(text.rlike(sign), spans).otherwise(_no_spans())
+                               m["stop"].alias("stop"), F.lit(kind).alias("kind"), m["value"].alias("value"),
+                               F.lower(F.regexp_extract(m["before"], WORD_BEFORE, 1)).alias("word")))
+        return F.when(text.rlike(sign), spans).otherwise(_no_spans(f"{SPAN[:-1]},value:string,word:string>"))
 
     found = [of_kind(rank, kind) for rank, kind in enumerate(KINDS)]
     return F.array_sort(F.concat(*found))
 
 
 def context_strings(text: Column, known: Column) -> Column:
-    """Identifier-like strings with the lower-case word before them; seed: whether it touches a known span."""
+    """Known spans and other identifier-like strings, each with the lower-case word before it.
+
+    seed: whether a string is, or touches, a known span. A string that touches a known
+    span with a word of its own is not listed again.
+    """
     def described(m):
         value = F.regexp_extract(m["value"], CONTEXT, 2)
         start = m["stop"] - F.length(value)
+        touching = F.filter(known, lambda k: (k["start"] < m["stop"]) & (k["stop"] > start))
         return F.struct(
             start.alias("start"), m["stop"].alias("stop"), value.alias("value"),
             F.lower(F.regexp_extract(m["value"], r"^\p{L}+", 0)).alias("word"),
-            F.exists(known, lambda k: (k["start"] < m["stop"]) & (k["stop"] > start)).alias("seed"))
+            (F.size(touching) > 0).alias("seed"), F.exists(touching, lambda k: k["word"] != "").alias("listed"))
+
+    def plain(s, seed):
+        return F.struct(*(s[c].alias(c) for c in ("start", "stop", "value", "word")), seed.alias("seed"))
 
+    seeds = F.transform(F.filter(known, lambda k: k["word"] != ""), lambda k: plain(k, F.lit(True)))
+    others = F.transform(F.filter(F.transform(located(text, CONTEXT), described), lambda s: ~s["listed"]), lambda s: plain(s, s["seed"]))
     kind = "struct<start:int,stop:int,value:string,word:string,seed:boolean>"
-    return F.when(text.rlike("@|[0-9][^0-9\\s]*+[0-9]"), F.transform(located(text, CONTEXT), described)).otherwise(_no_spans(kind))
+    return F.when(text.rlike("@|[0-9][^0-9\\s]*+[0-9]"), F.concat(seeds, others)).otherwise(_no_spans(kind))
 
 
 def trusted_words(strings: DataFrame, rounds: int = ROUNDS) -> DataFrame:
@@ -129,9 +156,10 @@ def find_personal(documents: DataFrame, columns: list[str]) -> DataFrame:
     and empty texts have no spans. Repeated rows each get their own result.
     """
     text = F.coalesce("text", F.lit(""))
-    scanned = documents.select(F.struct(*columns).alias("row"), text.alias("text")).withColumn("base", pattern_spans(F.col("text")))
+    scanned = documents.select(F.struct(*columns).alias("row"), text.alias("text")).withColumn("known", pattern_spans(F.col("text")))
+    base = F.transform("known", lambda k: F.struct(*(k[c].alias(c) for c in ("start", "rank", "stop", "kind"))))
     scanned = stored(
-        scanned.withColumn("strings", context_strings(F.col("text"), F.col("base"))).drop("text")
+        scanned.select("row", base.alias("base"), context_strings(F.col("text"), F.col("known")).alias("strings"))
         .withColumn("number", F.monotonically_increasing_id()), "scanned")
     strings = scanned.select("number", F.inline("strings"))
     more = (strings.where("not seed").join(trusted_words(strings), "word")

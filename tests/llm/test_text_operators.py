@@ -188,6 +188,22 @@ def test_context_finds_unseen_identifiers_and_redaction_removes_them(spark, docu
     assert personal.without_personal_data(documents).count() == documents.count()
 
 
+def test_context_takes_phone_numbers_and_grouped_cards_as_seeds(spark):
+    # Made-up phone and card numbers; those after ids 900 and up fit no fixed pattern.
+    rows = [(i, f"Please call +1 415 555 {1000 + i} today") for i in range(60)]
+    rows += [(100 + i, f"Tel.: +49 (30) 1234{100 + i}") for i in range(60)]
+    cards = [f"{n:016d}" for n in range(4111_1111_1111_0000, 4111_1111_1111_1000)
+             if sum(d if i % 2 else sum(divmod(2 * d, 10)) for i, d in enumerate(map(int, str(n)))) % 10 == 0][:60]
+    rows += [(200 + i, "visa " + " ".join(c[k:k + 4] for k in range(0, 16, 4))) for i, c in enumerate(cards)]
+    unseen = {900: ("call 415-555-0123 now", "call <id> now"), 901: ("call (415) 555-0123, or write", "call <id>, or write"),
+              902: ("Tel. 030 1234567 2 times", "Tel. <id> 2 times"), 903: ("visa 4111 1111 1111 1112.", "visa <id>."),
+              904: ("room 415-555-0199 now", "room 415-555-0199 now"), 905: ("call 415 555 0123 10.0.0.1", "call <id> <ip>")}
+    df = spark.createDataFrame(rows + [(k, text) for k, (text, _) in unseen.items()], "doc_id long, text string")
+    out = {r.doc_id: r.text for r in personal.without_personal_data(df).collect()}
+    assert {k: out[k] for k in unseen} == {k: text for k, (_, text) in unseen.items()}
+    assert out[0] == "Please call <phone> today" and out[100] == "Tel.: <phone>" and out[200] == "visa <card>"
+
+
 # --- language model
 
 def test_pair_model_equals_a_plain_count(documents, nothing):

@@ -5,6 +5,8 @@ read lower-case words separated by single blanks, so line breaks, punctuation an
 comment signs in a notice do not matter; "2.0" reads "2 0". A rule is tried only
 where its first word stands and its keyword follows soon after. If one detection
 lies inside another of the same or a higher priority, only the outer one counts.
+License fields ("SPDX-License-Identifier: MIT OR Apache-2.0") may name several
+licenses, so what a field's rules find hides nothing inside it.
 
 Everything is a projection of expressions: a scan moves no row.
 """
@@ -12,6 +14,7 @@ Everything is a projection of expressions: a scan moves no row.
 from __future__ import annotations
 
 import json
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +40,7 @@ apache-1.1; 3; apache; licensed under the apache (?:software )?license(?: versio
 apache; 3; apache; licensed under the apache (?:software )?license
 apache-2.0; 2; version; apache (?:software )?license(?: version)? 2(?: 0)?
 apache-2.0; 2; 2; apache 2(?: 0)? licen[cs]ed?
+apache-2.0; 2; 2 0; apache 2 0(?! [0-9])
 apache-1.1; 2; 1 1; apache (?:software )?license(?: version)? 1 1
 apache-1.0; 2; 1 0; apache (?:software )?license(?: version)? 1 0
 apache; 1; license; apache (?:software )?license
@@ -89,6 +93,8 @@ gpl-2.0; 2; gpl; gnu gpl(?: version)? v?2(?: 0)?
 gnu-gpl; 1; gpl; gnu gpl
 gpl-3.0; 3; gpl; licensed under (?:the )?gpl ?v?3(?: 0)?
 gpl-2.0; 3; gpl; licensed under (?:the )?gpl ?v?2(?: 0)?
+gpl-3.0-or-later; 2; later; gpl v?3(?: 0)? or (?:any )?later
+gpl-2.0-or-later; 2; later; gpl v?2(?: 0)? or (?:any )?later
 gpl-3.0; 2; 3; gpl v?3(?: 0)?
 gpl-2.0; 2; 2; gpl v?2(?: 0)?
 gpl-3.0; 2; gplv3; gplv3
@@ -102,6 +108,7 @@ lgpl-2.0; 2; library; gnu library general public license(?: version)? v?2(?: 0)?
 lgpl; 1; general public; gnu (?:lesser|library) general public license
 lgpl-3.0; 2; 3; lgpl v?3(?: 0)?
 lgpl-2.1; 2; 2 1; lgpl v?2 1
+lgpl-2.0; 2; 2 0; lgpl v?2 0
 lgpl; 1; lgpl; lgpl
 agpl-3.0; 3; affero; licensed under the gnu affero general public license(?: version)? v?3(?: 0)?
 agpl-3.0; 2; affero; gnu affero general public license(?: version)? v?3(?: 0)?
@@ -112,6 +119,9 @@ gfdl-1.3; 2; documentation; gnu free documentation license(?: version)? 1 3
 gfdl-1.2; 2; documentation; gnu free documentation license(?: version)? 1 2
 gfdl-1.1; 2; documentation; gnu free documentation license(?: version)? 1 1
 gfdl; 1; documentation; gnu free documentation license
+gfdl-1.3; 2; 1 3; gfdl v?1 3
+gfdl-1.2; 2; 1 2; gfdl v?1 2
+gfdl-1.1; 2; 1 1; gfdl v?1 1
 gfdl; 1; gfdl; gfdl
 mpl-2.0; 3; mozilla; subject to the terms of the mozilla public license v(?:ersion)? ?2 0
 mpl-1.1; 3; mozilla; subject to the mozilla public license version 1 1
@@ -133,6 +143,8 @@ cpal-1.0; 2; attribution license; common public attribution license(?: version)?
 eupl-1.2; 2; 1 2; european union public licen[cs]e(?: eupl)?(?: version)? v?1 2
 eupl-1.1; 2; 1 1; european union public licen[cs]e(?: eupl)?(?: version)? v?1 1
 eupl; 1; public; european union public licen[cs]e
+eupl-1.2; 2; 1 2; eupl v?1 2
+eupl-1.1; 2; 1 1; eupl v?1 1
 eupl; 1; eupl; eupl
 artistic-2.0; 2; license; artistic license(?: version)? 2 0
 artistic-1.0; 2; license; artistic license(?: version)? 1 0
@@ -244,6 +256,25 @@ copyright; 1; holder; copyright holders?
 spdx-tag; 3; identifier; spdx license identifier [a-z0-9]+(?: [0-9]+)*
 """
 
+#: Labels whose identifiers mean a license only in a license field; elsewhere they are ordinary words, names or scores.
+DECLARED = """
+0bsd afl-3.0 apache-1.0 apache-1.1 artistic-1.0 artistic-2.0 bsl-1.0 busl-1.1 cddl-1.0 cddl-1.1 cpal-1.0 cpl-1.0
+elastic-2.0 epl-1.0 epl-2.0 gpl-1.0 isc libpng mit mit-0 mpl-1.0 mpl-1.1 ms-pl ms-rl ncsa odbl-1.0 odc-by-1.0 ofl-1.1
+ogl-uk-3.0 openssl osl-3.0 pddl-1.0 php-3.01 postgresql psf-2.0 python-2.0 ruby sspl-1.0 unlicense upl-1.0 vim x11 zlib
+""".split()
+#: Words of identifiers and exceptions that may stand in a field before a further license.
+FIELD_WORDS = {"[0-9]+", "agpl", "and", "apache", "by", "cc", "cc0", "classpath", "clause", "bsd", "eupl", "exception", "exceptions",
+               "gcc", "gfdl", "gpl", "later", "lgpl", "linux", "llvm", "mpl", "nc", "nd", "note", "only", "or", "sa",
+               "syscall", "with", "wtfpl"} | {w for label in DECLARED for w in re.findall("[a-z][a-z0-9]*", label)}
+#: First words of the rules that read license fields.
+FIELDS = {"license", "spdx"}
+
+
+def _field_rules() -> list[tuple[str, str]]:
+    """(label, expression) of each license that only a field declares, alone or after others joined by "and" or "or"."""
+    before = f"(?:(?:(?:{'|'.join(sorted(FIELD_WORDS))}) )+(?:and|or) )?"
+    return [(label, f"license (?:identifier )?{before}{re.sub('[-.]', ' ', label)}(?! [0-9])") for label in DECLARED]
+
 
 def _rule_rows() -> list[tuple[str, str, int, str, str, bool]]:
     """(first word, label, priority, keyword, expression, whether it is a fixed phrase) in order."""
@@ -252,6 +283,7 @@ def _rule_rows() -> list[tuple[str, str, int, str, str, bool]]:
         label, priority, keyword, expression = line.split("; ", 3)
         first = expression.split(" ")[0].split("(")[0]
         rows.append((first, label, int(priority), keyword, expression, False))
+    rows += [("license", label, 2, " " + re.sub("[-.]", " ", label), expression, False) for label, expression in _field_rules()]
     return rows
 
 
@@ -272,12 +304,12 @@ def _rules() -> Column:
     for number, (first, label, priority, keyword, expression, fixed) in enumerate(_rule_rows()):
         by_word.setdefault(first, []).append({
             "label": label, "priority": priority, "keyword": keyword, "expression": f"^(?:{expression})(?= |$)",
-            "fixed": fixed, "number": number})
+            "fixed": fixed, "hides": not fixed and first not in FIELDS, "number": number})
     return F.from_json(F.lit(json.dumps(by_word)), (
-        "map<string,array<struct<label:string,priority:int,keyword:string,expression:string,fixed:boolean,number:int>>>"))
+        "map<string,array<struct<label:string,priority:int,keyword:string,expression:string,fixed:boolean,hides:boolean,number:int>>>"))
 
 
-DETECTION = "struct<start:int,back:int,rank:int,number:int,stop:int,label:string,priority:int,fixed:boolean>"
+DETECTION = "struct<start:int,back:int,rank:int,number:int,stop:int,label:string,priority:int,fixed:boolean,hides:boolean>"
 
 
 def detections(words: Column) -> Column:
@@ -292,7 +324,8 @@ def detections(words: Column) -> Column:
             size = F.size(F.split(F.regexp_substr(follows, rule["expression"]), " "))
             return F.struct(
                 place.alias("start"), (-size).alias("back"), (-rule["priority"]).alias("rank"), rule["number"].alias("number"),
-                (place + size).alias("stop"), rule["label"].alias("label"), rule["priority"].alias("priority"), rule["fixed"].alias("fixed"))
+                (place + size).alias("stop"), rule["label"].alias("label"), rule["priority"].alias("priority"), rule["fixed"].alias("fixed"),
+                rule["hides"].alias("hides"))
 
         held = F.filter(F.element_at(rules, F.get(words, place)), lambda rule: F.contains(follows, rule["keyword"])
                         & F.regexp_substr(follows, rule["expression"]).isNotNull())
@@ -306,12 +339,13 @@ def outermost(found: Column) -> Column:
     """Drops detections that lie inside an earlier one of their own or a higher priority.
 
     Detections come sorted so that an outer one is always earlier. ``reach`` holds how
-    far the detections of at least priority 1, 2 and 3 have come. Fixed phrases stay.
+    far the detections of at least priority 1, 2 and 3 have come. Fixed phrases stay;
+    they and license fields hide nothing.
     """
     def step(done: Column, d: Column) -> Column:
         inside = F.element_at(done["reach"], F.greatest(d["priority"], F.lit(1))) >= d["stop"]
-        reach = F.when(d["fixed"], done["reach"]).otherwise(F.transform(
-            done["reach"], lambda r, i: F.when(d["priority"] > i, F.greatest(r, d["stop"])).otherwise(r)))
+        reach = F.when(d["hides"], F.transform(
+            done["reach"], lambda r, i: F.when(d["priority"] > i, F.greatest(r, d["stop"])).otherwise(r))).otherwise(done["reach"])
         return F.struct(reach.alias("reach"), F.when(inside & ~d["fixed"], done["kept"]).otherwise(
             F.array_append(done["kept"], d)).alias("kept"))
 

@@ -48,6 +48,23 @@ def test_license_labels_and_places(spark, documents, nothing):
     assert licences.license_notices(nothing).count() == 0
 
 
+def test_license_fields_name_their_licenses(spark):
+    # Made-up file headers.
+    tag = "// SPDX-License-Identifier: "
+    wanted = {
+        tag + "GPL-2.0": {"spdx-tag", "gpl-2.0"}, tag + "GPL-2.0-or-later": {"spdx-tag", "gpl-2.0-or-later"},
+        tag + "LGPL-2.1": {"spdx-tag", "lgpl-2.1"}, tag + "AGPL-3.0": {"spdx-tag", "agpl-3.0"},
+        tag + "MPL-2.0": {"spdx-tag", "mpl-2.0"}, tag + "CC0-1.0": {"spdx-tag", "cc0-1.0"},
+        tag + "BSD-3-Clause": {"spdx-tag", "bsd-3-clause"}, tag + "EPL-2.0": {"spdx-tag", "epl-2.0"},
+        tag + "MIT": {"spdx-tag", "mit"}, tag + "MIT-0": {"spdx-tag", "mit-0"}, tag + "Apache-2.0": {"spdx-tag", "apache-2.0"},
+        tag + "(ISC OR Apache-2.0) AND MIT": {"spdx-tag", "isc", "apache-2.0", "mit"},
+        tag + "Apache-2.0\n// mit Dank an alle": {"spdx-tag", "apache-2.0"},
+        "License: Apache-2.0": {"apache-2.0"}, "License: MIT": {"mit"}, "Apache 2.0.64 was slow; EPL 2-0": set()}
+    df = spark.createDataFrame(list(enumerate(wanted)), "doc_id long, text string")
+    got = {r.doc_id: {d.label for d in r.notices} for r in licences.license_notices(df).collect()}
+    assert got == dict(enumerate(wanted.values()))
+
+
 def test_every_rule_has_a_telling_word_and_compiles():
     telling = licences.telling_words()
     for first, _, _, _, expression, _ in licences._rule_rows():

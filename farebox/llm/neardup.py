@@ -121,11 +121,12 @@ def _sketch(size: int):
             empty = counts == 0
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id").cast(pa.int64()),
+                batch.column("text_key"),
                 pa.array(counts),
                 pa.array(node, mask=empty),
                 pa.FixedSizeListArray.from_arrays(pa.array(bands.ravel()), BANDS).cast(pa.list_(pa.int64())),
                 pa.array([r.tobytes() for r in registers], pa.binary()),
-            ], ["doc_id", "n_shingles", "node", "bands", "registers"])
+            ], ["doc_id", "text_key", "n_shingles", "node", "bands", "registers"])
 
     return run
 
@@ -247,20 +248,15 @@ def candidate_pairs(shared: DataFrame) -> DataFrame:
     return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
-def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """Groups documents whose shingle sets overlap by ``percent`` of their union or more.
+def grouped_rows(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """One row per input row: doc_id, text_key (a hash of the text), n_shingles, root (its group) and component_id.
 
-    Needs columns doc_id (a whole number) and text; others are ignored. Returns one
-    row per input row: doc_id, n_shingles, component_id (the smallest doc_id of the
-    group) and kept (whether doc_id is that one). Null, empty and blank texts are
-    linked with nothing. Rows that repeat a doc_id share its group if their texts do.
-    Rows without a doc_id belong to no group (component_id is null) and are kept.
-    An empty table gives no rows.
+    Rows without words or without a doc_id have no root; their component_id is their doc_id.
     """
     sketches = stored(
-        documents.select("doc_id", "text").mapInArrow(
+        documents.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(
             _sketch(shingle_words),
-            "doc_id long, n_shingles long, node long, bands array<long>, registers binary"),
+            "doc_id long, text_key long, n_shingles long, node long, bands array<long>, registers binary"),
         "sketches")
     # The first document of each set of shingles stands for all its exact copies.
     firsts = sketches.where("node is not null and doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
@@ -291,11 +287,24 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     rooted = firsts.join(roots, "node", "left").select(
         "node", "doc_id", F.coalesce("root", "node").alias("root"))
     groups = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    labels = rooted.join(groups, "root").select("node", "component_id")
-    return (sketches.select("doc_id", "n_shingles", "node").join(labels, "node", "left")
-            .select("doc_id", "n_shingles",
-                    F.when(F.col("node").isNull() | F.col("doc_id").isNull(), F.col("doc_id"))
-                    .otherwise(F.col("component_id")).alias("component_id"))
+    labels = rooted.join(groups, "root").select("node", "root", "component_id")
+    alone = F.col("node").isNull() | F.col("doc_id").isNull()
+    return (sketches.select("doc_id", "text_key", "n_shingles", "node").join(labels, "node", "left")
+            .select("doc_id", "text_key", "n_shingles", F.when(~alone, F.col("root")).alias("root"),
+                    F.when(alone, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")))
+
+
+def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """Groups documents whose shingle sets overlap by ``percent`` of their union or more.
+
+    Needs columns doc_id (a whole number) and text; others are ignored. Returns one
+    row per input row: doc_id, n_shingles, component_id (the smallest doc_id of the
+    group) and kept (whether doc_id is that one). Null, empty and blank texts are
+    linked with nothing. Rows that repeat a doc_id share its group if their texts do.
+    Rows without a doc_id belong to no group (component_id is null) and are kept.
+    An empty table gives no rows.
+    """
+    return (grouped_rows(documents, shingle_words, percent).select("doc_id", "n_shingles", "component_id")
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
@@ -305,7 +314,23 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """Keeps one document of each near-duplicate group, and all rows without a doc_id."""
-    groups = near_duplicates(documents, shingle_words, percent)
-    extra = groups.where("not kept").select("doc_id").distinct()
-    return documents.join(extra, "doc_id", "left_anti")
+    """Keeps one row of each near-duplicate group, and all rows without words or without a doc_id.
+
+    Rows are told apart by doc_id and text, so ids may repeat. Of a group, the row with
+    the smallest doc_id stays; if several have it, one of those.
+    """
+    rows = stored(grouped_rows(documents, shingle_words, percent).where("root is not null")
+                  .select("doc_id", "text_key", "root", "component_id"), "grouped-rows")
+    extra = rows.where("doc_id <> component_id").select("doc_id", "text_key")
+    heads = rows.where("doc_id = component_id").groupBy("root", "doc_id").agg(
+        F.min("text_key").alias("text_key"), F.count("*").alias("n"))
+    repeated = stored(heads.where("n > 1"), "repeated-heads")
+
+    def joined(found: DataFrame, how: str) -> DataFrame:
+        same = (documents["doc_id"] == found["doc_id"]) & (F.xxhash64(documents["text"]) == found["text_key"])
+        return documents.join(found, same, how)
+
+    if repeated.isEmpty():
+        return joined(extra.distinct(), "left_anti")
+    extra = extra.union(rows.join(repeated.select("root", "doc_id"), ["root", "doc_id"]).select("doc_id", "text_key"))
+    return joined(extra.distinct(), "left_anti").union(joined(repeated, "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -343,6 +343,14 @@ def test_near_duplicates_equal_brute_force(spark, documents, nothing):
     assert kept.columns and kept.where("doc_id is null").count() == 2 and kept.where("doc_id = 67").count() == 0
 
 
+def test_repeated_ids_lose_no_text_and_leave_no_copies(spark):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(40)) for name in "abc")
+    rows = [(1, one), (1, one), (1, one), (2, one), (2, two), (3, three), (3, three + " end"), (4, None), (4, None)]
+    kept = neardup.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(kept) == 5
+    assert {(r.doc_id, (r.text or "-")[0]) for r in kept} == {(1, "a"), (2, "b"), (3, "c"), (4, "-")}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(100)] + [(300, 200), (5, 5)], "a long, b long")
     assert {r.node: r.root for r in connected_components(links).collect()} == {**{i: 0 for i in range(1, 101)}, 300: 200}

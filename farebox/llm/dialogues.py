@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.llm.tables import read_table
 
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
 SYSTEM = "system"
-#: Turns of a dialogue that are rendered into one text; longer dialogues continue in further parts.
+#: Messages of a dialogue that are rendered into one text; longer dialogues continue in further parts.
 PART_TURNS = 512
 
 
@@ -18,6 +18,20 @@ def _plain(text: Column) -> Column:
     return F.replace(F.replace(F.coalesce(text, F.lit("")), F.lit("<|im_"), F.lit("<| im_")), F.lit("\r\n"), F.lit("\n"))
 
 
+def _numbered(messages: DataFrame, block_turns: int) -> DataFrame:
+    """Adds place, each message's number within its dialogue from 0.
+
+    Messages are counted per block of turns first, so no task needs a whole dialogue.
+    """
+    blocks = messages.withColumn("block", F.floor(F.col("turn") / block_turns))
+    before = Window.partitionBy("dialogue").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = blocks.groupBy("dialogue", "block").count().select(
+        "dialogue", "block", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("earlier"))
+    within = F.row_number().over(Window.partitionBy("dialogue", "block").orderBy("turn", "speaker", "text"))
+    return (blocks.withColumn("within", within).join(earlier, ["dialogue", "block"])
+            .withColumn("place", F.col("earlier") + F.col("within") - 1).drop("block", "earlier", "within"))
+
+
 def rotate_perspectives(messages: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     """Renders every dialogue once for each speaker, who becomes the assistant.
 
@@ -25,7 +39,9 @@ def rotate_perspectives(messages: DataFrame, part_turns: int = PART_TURNS) -> Da
     becomes ``<|im_start|>assistant``, ``user name=<speaker>`` or ``system``, a new
     line, its text and ``<|im_end|>``. Returns conv_id, speaker, part, n_messages,
     text and mask: the places (start, stop in characters, stop excluded) of what the
-    assistant is to learn, its texts with their end marks.
+    assistant is to learn, its texts with their end marks. A part has up to
+    ``part_turns`` messages; later parts begin with the dialogue's first system message
+    again, which n_messages does not count twice.
 
     Messages are in order of turn, then speaker, then text; equal rows count once. A
     missing role is the speaker "unknown", a missing text is empty, a missing turn
@@ -37,10 +53,13 @@ def rotate_perspectives(messages: DataFrame, part_turns: int = PART_TURNS) -> Da
     known = known.withColumn("own", F.when(F.col("conv_id").isNull(), F.xxhash64("turn", "speaker", "text")).otherwise(0)).distinct()
     speakers = known.where(F.col("speaker") != SYSTEM).select(
         F.struct("conv_id", "own").alias("dialogue"), F.col("speaker").alias("viewer")).distinct()
-    parts = (known.groupBy(F.struct("conv_id", "own").alias("dialogue"),
-                           F.floor(F.coalesce("turn", F.lit(0)) / part_turns).cast("long").alias("part"))
-             .agg(F.array_sort(F.collect_list(F.struct(
-                 F.coalesce("turn", F.lit(-1)).alias("turn"), "speaker", "text"))).alias("messages")))
+    numbered = _numbered(known.select(
+        F.struct("conv_id", "own").alias("dialogue"), F.coalesce("turn", F.lit(-1)).alias("turn"), "speaker", "text"), part_turns)
+    message = F.struct("place", "speaker", "text")
+    opening = numbered.where(F.col("speaker") == SYSTEM).groupBy("dialogue").agg(F.min(message).alias("opening"))
+    parts = (numbered.groupBy("dialogue", F.floor(F.col("place") / part_turns).cast("long").alias("part"))
+             .agg(F.array_sort(F.collect_list(message)).alias("own_messages")))
+    repeats = F.col("opening.place") < F.col("own_messages")[0]["place"]
 
     def head(m: Column) -> Column:
         who = (F.when(m["speaker"] == SYSTEM, F.lit(SYSTEM)).when(m["speaker"] == F.col("viewer"), F.lit("assistant"))
@@ -56,8 +75,10 @@ def rotate_perspectives(messages: DataFrame, part_turns: int = PART_TURNS) -> Da
 
     nothing = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start:int,stop:int>>)").alias("mask"))
     text = F.array_join(F.transform("messages", lambda m: F.concat(head(m), m["text"], F.lit(CLOSE + "\n"))), "")
-    return parts.join(speakers, "dialogue").select(
-        "dialogue.conv_id", F.col("viewer").alias("speaker"), "part", F.size("messages").cast("long").alias("n_messages"),
+    seen = parts.join(speakers.join(opening, "dialogue", "left"), "dialogue").withColumn(
+        "messages", F.when(repeats, F.concat(F.array("opening"), "own_messages")).otherwise(F.col("own_messages")))
+    return seen.select(
+        "dialogue.conv_id", F.col("viewer").alias("speaker"), "part", F.size("own_messages").cast("long").alias("n_messages"),
         text.alias("text"), F.aggregate("messages", nothing, add, lambda done: done["mask"]).alias("mask"))
 
 

@@ -137,6 +137,20 @@ def test_every_speaker_gets_a_perspective(spark):
     assert "user name=ann\nHi<|im_end|>" in bob.text and bob.text.count("assistant\n") == 1
 
 
+def test_long_dialogues_are_cut_by_messages_and_keep_their_system_message(spark):
+    # Made-up chats: one with gaps between its turns, one longer than a part.
+    rows = [(1, 0, "system", "Be kind."), (1, 1000, "ann", "Hi"), (1, 2000, "bob", "Yo")]
+    rows += [(2, 0, "system", "Be brief.")] + [(2, t, "ann", f"m{t}") for t in range(1, 10)]
+    df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    got = {(r.conv_id, r.speaker, r.part): r for r in dialogues.rotate_perspectives(df, part_turns=4).collect()}
+    assert {k: r.n_messages for k, r in got.items()} == {
+        (1, "ann", 0): 3, (1, "bob", 0): 3, (2, "ann", 0): 4, (2, "ann", 1): 4, (2, "ann", 2): 2}
+    last = got[2, "ann", 2]
+    assert last.text.startswith("<|im_start|>system\nBe brief.<|im_end|>\n") and last.text.count("system") == 1
+    assert [last.text[m.start:m.stop] for m in last["mask"]] == ["m8<|im_end|>", "m9<|im_end|>"]
+    assert got[2, "ann", 0].text.count("Be brief.") == 1
+
+
 # --- benchmark passages
 
 @pytest.mark.parametrize("pass_chars", [50_000_000, 300])

@@ -44,8 +44,9 @@ class PieceEncoder:
     Such a tokenizer never joins a word with the white space or the punctuation after
     it. A text may therefore be cut before ASCII white space that follows another
     character and before ASCII punctuation that follows a letter, and the ids of the
-    pieces, one after the other, are those of the text. Most pieces of a corpus
-    repeat, so their ids are looked up instead of encoded again.
+    pieces, one after the other, are those of the text. Only the tokenizer's own marks,
+    which have an id as a whole, are never cut. Most pieces of a corpus repeat, so their
+    ids are looked up instead of encoded again.
     """
 
     def __init__(self, path: str):
@@ -53,7 +54,7 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.marks = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         self.size = max(vocabulary.values()) + 1
         self.token_bytes = np.zeros(self.size, np.int64)
@@ -73,6 +74,12 @@ class PieceEncoder:
         solid[1:] |= (data[1:] >= 0x80) & (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
         cut = np.zeros(len(data) + 1, bool)
         cut[1:-1] = space[1:] & solid[:-1] | _MARKS[data[1:]] & _LETTERS[data[:-1]]
+        raw = data.tobytes()
+        for mark in self.marks:
+            at = raw.find(mark)
+            while at >= 0:
+                cut[at + 1 : at + len(mark)] = False
+                at = raw.find(mark, at + len(mark))
         cut[texts.offsets] = True
         return np.flatnonzero(cut[:-1])
 

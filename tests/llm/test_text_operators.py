@@ -79,7 +79,6 @@ def test_token_files_hold_the_tokenizer_s_ids(spark, documents, nothing, tokeniz
 
     path = f"{tokenizers}/byte_bpe_50k.json"
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     got = tokens.token_index(tokens.write_tokens(documents, scratch, path)).orderBy("start").collect()
     ids = {(r.doc_id, r.text): plain.encode(r.text or "", add_special_tokens=False).ids + [0] for r in documents.collect()}
     assert keyed((r.doc_id, r.ids_crc32) for r in got) == keyed(
@@ -90,6 +89,19 @@ def test_token_files_hold_the_tokenizer_s_ids(spark, documents, nothing, tokeniz
     assert tokens.token_index(tokens.write_tokens(nothing, scratch, path)).count() == 0
 
 
+def test_marks_of_the_tokenizer_keep_their_id(tokenizers):
+    from tokenizers import Tokenizer
+
+    path = f"{tokenizers}/byte_bpe_50k.json"
+    rng = random.Random(9)
+    parts = ["<|endoftext|>", "<|endoftext|>", "<|endof", "text|>", "see", " here", "  ", "\n", "<|", "|>", ".", "é", "x<"]
+    texts = ["see <|endoftext|> here"] + ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(3_000)]
+    ids, bounds = tokens.PieceEncoder(path).encode(texts_of(pa.array(texts)))
+    plain = Tokenizer.from_file(path)
+    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [
+        plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 # --- sampled pieces
 
 def test_pieces_are_lossless_and_repeatable(documents, nothing, tokenizers):

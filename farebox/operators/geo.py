@@ -21,16 +21,19 @@ POLYGON = T.ArrayType(POSITIONS)
 MULTI_POLYGON = T.ArrayType(POLYGON)
 
 
-def outer_rings(geometry_type: Column, coordinates: Column) -> Column:
-    """The outer-ring positions of a Polygon, or of each MultiPolygon part in order.
+def outer_ring_list(geometry_type: Column, coordinates: Column) -> Column:
+    """The outer ring of a Polygon, or of each MultiPolygon part in order, as an array of rings.
 
     Holes (rings after the first) never contribute; other types give null.
     """
-    poly = F.get(F.from_json(coordinates, POLYGON), 0)
-    parts = F.from_json(coordinates, MULTI_POLYGON)
-    multi = F.flatten(F.filter(F.transform(parts, lambda p: F.get(p, 0)), lambda r: r.isNotNull()))
-    return (F.when(geometry_type == "Polygon", poly)
-            .when(geometry_type == "MultiPolygon", multi))
+    parts = (F.when(geometry_type == "Polygon", F.array(F.from_json(coordinates, POLYGON)))
+             .when(geometry_type == "MultiPolygon", F.from_json(coordinates, MULTI_POLYGON)))
+    return F.filter(F.transform(parts, lambda p: F.get(p, 0)), lambda r: r.isNotNull())
+
+
+def outer_rings(geometry_type: Column, coordinates: Column) -> Column:
+    """The positions of all outer rings, one ring after the other."""
+    return F.flatten(outer_ring_list(geometry_type, coordinates))
 
 
 def feature_points(shapes: DataFrame) -> DataFrame:

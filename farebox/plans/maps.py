@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.session import checked_broadcast
-from farebox.config import MAP_BOROUGH, METRIC_TIP_RATE
-from farebox.operators import geo, summaries
+from farebox.config import FLEETS, MAP_BOROUGH, METRIC_TIP_RATE
+from farebox.operators import adjacency, geo, summaries
 from farebox.plans.summaries import zone_summary
 from farebox.plans.tables import tables_for
 
@@ -55,3 +55,15 @@ def borough_ranking(spark: SparkSession, data_dir: str, taxi_type: str = "yellow
                     borough: str = MAP_BOROUGH, metric: str = METRIC_TIP_RATE) -> DataFrame:
     """The borough's zones ranked by the chosen metric as a display table (no geometry needed)."""
     return summaries.borough_ranking(zone_summary(spark, data_dir), taxi_type, borough, metric)
+
+
+def neighbor_zone_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tip rate of every mapped zone and of the zones around it, per fleet, before the test months.
+
+    A model can use the neighbours' rate as a feature where a zone itself has few trips.
+    """
+    t = tables_for(spark, data_dir)
+    shapes = t.shapes()
+    mapped = geo.feature_points(shapes).select("zone").distinct()
+    fitted = t.enriched().where(F.col("month_split") != "test")
+    return adjacency.neighbor_rates(mapped, adjacency.neighbor_zones(shapes), fitted, [f.name for f in FLEETS])

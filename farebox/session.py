@@ -41,6 +41,17 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{work_dir(spark)}/{purpose}/{new_run_id()}"
 
 
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a new table in the work folder and read it back.
+
+    For results that several later steps read: they are computed once, and a lost
+    executor loses none of them.
+    """
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Broadcast ``df`` only after counting it; otherwise leave the join to a shuffle."""
     if df.count() <= max_rows:

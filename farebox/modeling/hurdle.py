@@ -24,9 +24,8 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from farebox.config import CATEGORICAL_FEATURES, MODEL_FEATURES, NUMERIC_FEATURES, SEED, TARGET_NOTE
 from farebox.functions.features import uniform_hash
@@ -162,11 +161,24 @@ def fit_hurdle(model_rows: DataFrame, taxi_type: str, settings: BoostSettings =
     return HurdleModel(taxi_type, fit_stage(rows, CLASSIFIER, settings), fit_stage(rows, REGRESSOR, settings))
 
 
-LAYOUT_SCHEMA = T.StructType([
-    T.StructField("feature", T.StringType(), False),
-    T.StructField("value", T.StringType(), True),
-    T.StructField("position", T.IntegerType(), False),
-])
+def feature_slots(model_rows: DataFrame) -> DataFrame:
+    """Every slot of the fleets' feature vectors: taxi_type, stage, feature, value, position.
+
+    The layout follows from the fit rows alone, so nothing is fitted: numeric columns come
+    first (without a value), then each category's values in binary ascending order.
+    """
+    fit = stage_rows(model_rows, CLASSIFIER)
+    pairs = F.array(*[F.struct(F.lit(k).alias("at"), F.lit(c).alias("feature"), F.col(c).alias("value"))
+                      for k, c in enumerate(CATEGORICAL_FEATURES)])
+    seen = (fit.select("taxi_type", "tip_given", F.inline(pairs)).groupBy("taxi_type", "at", "feature", "value")
+            .agg(F.max("tip_given").alias("tipped")))
+    stages = F.when(F.col("tipped") == 1, F.array(F.lit(CLASSIFIER), F.lit(REGRESSOR))).otherwise(F.array(F.lit(CLASSIFIER)))
+    categories = seen.where(F.col("value").isNotNull()).select("taxi_type", F.explode(stages).alias("stage"), "at", "feature", "value")
+    numbers = F.array(*[F.struct(F.lit(k - len(NUMERIC_FEATURES)).alias("at"), F.lit(c).alias("feature"), F.lit(None).cast("string").alias("value"))
+                        for k, c in enumerate(NUMERIC_FEATURES)])
+    slots = categories.unionByName(categories.select("taxi_type", "stage").distinct().select("taxi_type", "stage", F.inline(numbers)))
+    place = F.row_number().over(Window.partitionBy("taxi_type", "stage").orderBy("at", "value")) - 1
+    return slots.select("taxi_type", "stage", "feature", "value", place.cast("int").alias("position"))
 
 
 def feature_layout(model: PipelineModel) -> list[tuple[str, str | None, int]]:

@@ -10,37 +10,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-# Scores are spread over this many buckets when computing an exact AUC; each
-# bucket's running sum runs in its own task.
-AUC_BUCKETS = 4096
+from farebox.session import written
 
+def join_same(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join in which missing key values are equal; the keys of ``left`` stay."""
+    other = right.withColumnsRenamed({k: f"_other_{k}" for k in keys})
+    same = [left[k].eqNullSafe(other[f"_other_{k}"]) for k in keys]
+    return left.join(other, same, "left").drop(*[f"_other_{k}" for k in keys])
 
-def exact_auc(df: DataFrame, keys: list[str], label: str, score: str, buckets: int = AUC_BUCKETS) -> DataFrame:
+
+def exact_auc(df: DataFrame, keys: list[str], label: str, score: str) -> DataFrame:
     """Exact ROC-AUC per key group (Mann-Whitney), ties counting one half.
 
     1. Aggregate to one row per distinct (key, score): positives and negatives.
        A score repeated by millions of rows is one row from here on.
-    2. Split each key's score range into ``buckets`` equal slices, and total the
-       negatives per slice (a table of at most ``buckets`` rows per key).
-    3. A running sum over slices gives each slice's offset; a running sum inside
+    2. Write these rows in order, cut into slices of about equal size wherever the
+       scores lie. The input is read once, and no slice holds most of a key's scores.
+    3. A running sum over the slices gives each slice's offset; a running sum inside
        each slice gives the negatives strictly below every score.
-    No step sends all scores of a key to one task.
     Returns key columns, positives, negatives, roc_auc (null with one class).
     """
     lab = F.col(label).cast("double")
     per_score = df.where(F.col(score).isNotNull() & F.col(label).isNotNull()).groupBy(*keys, score).agg(
         F.sum(lab).alias("_pos"), F.sum(1.0 - lab).alias("_neg"))
-    bounds = per_score.groupBy(*keys).agg(F.min(score).alias("_lo"), F.max(score).alias("_hi"))
-    width = F.greatest(F.col("_hi") - F.col("_lo"), F.lit(1e-300))
-    # One row per group, so it can be sent everywhere; the few groups would make a lopsided shuffle.
-    sliced = per_score.join(F.broadcast(bounds), keys).withColumn(
-        "_b", F.least(F.floor((F.col(score) - F.col("_lo")) / width * buckets), F.lit(buckets - 1)).cast("int"))
-    per_bucket = sliced.groupBy(*keys, "_b").agg(F.sum("_neg").alias("_bneg"))
-    wb = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.withColumn("_off", F.coalesce(F.sum("_bneg").over(wb), F.lit(0.0))).drop("_bneg")
-    ws = Window.partitionBy(*keys, "_b").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = (sliced.join(offsets, [*keys, "_b"])
-              .withColumn("_below", F.col("_off") + F.coalesce(F.sum("_neg").over(ws), F.lit(0.0))))
+    sliced = written(per_score.repartitionByRange(*keys, score).withColumn("_slice", F.spark_partition_id()), "scores")
+    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sliced.groupBy(*keys, "_slice").agg(F.sum("_neg").alias("_total")).select(
+        *keys, "_slice", F.coalesce(F.sum("_total").over(before), F.lit(0.0)).alias("_offset"))
+    inside = Window.partitionBy(*keys, "_slice").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = join_same(sliced, offsets, [*keys, "_slice"]).withColumn(
+        "_below", F.col("_offset") + F.coalesce(F.sum("_neg").over(inside), F.lit(0.0)))
+    return _auc_of_ranks(ranked, keys)
+
+
+def _auc_of_ranks(ranked: DataFrame, keys: list[str]) -> DataFrame:
+    """The area from rows with positives, negatives and the negatives below them."""
     return ranked.groupBy(*keys).agg(
         F.sum("_pos").cast("long").alias("positives"),
         F.sum("_neg").cast("long").alias("negatives"),
@@ -66,16 +70,7 @@ def binned_auc(df: DataFrame, keys: list[str], label: str, score: str, bins: int
         F.sum(lab).alias("_pos"), F.sum(1.0 - lab).alias("_neg"))
     w = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     ranked = per_bin.withColumn("_below", F.coalesce(F.sum("_neg").over(w), F.lit(0.0)))
-    return ranked.groupBy(*keys).agg(
-        F.sum("_pos").cast("long").alias("positives"),
-        F.sum("_neg").cast("long").alias("negatives"),
-        F.sum(F.col("_pos") * (F.col("_below") + 0.5 * F.col("_neg"))).alias("_wins"),
-    ).select(
-        *keys, "positives", "negatives",
-        F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
-               F.col("_wins") / (F.col("positives").cast("double") * F.col("negatives").cast("double")))
-        .alias("roc_auc"),
-    )
+    return _auc_of_ranks(ranked, keys)
 
 
 def _safe_ratio(num: Column, den: Column) -> Column:

@@ -13,11 +13,12 @@ from pyspark.sql import types as T
 from farebox import config
 from farebox.functions.features import rint_round
 from farebox.modeling import hurdle
-from farebox.operators import metrics
+from farebox.operators import enrich, metrics, subgroups
+from farebox.plans import sql
 from farebox.plans.evaluation import METRIC_NAMES
 from farebox.plans.requests import features_of_requests, options_table
 from farebox.plans.tables import tables_for
-from farebox.session import fresh_dir
+from farebox.session import fresh_dir, written
 from farebox.sources.store import read_json_document, write_json_document
 
 
@@ -48,13 +49,38 @@ def _test_rows(spark: SparkSession, data_dir: str, fleet: str) -> DataFrame:
 
 def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fleet and stage: every feature slot with its category value and position."""
-    models = fleet_models(spark, data_dir)
-    rows = []
-    for fleet, m in models.items():
-        for stage, pm in ((hurdle.CLASSIFIER, m.classifier), (hurdle.REGRESSOR, m.regressor)):
-            rows.extend((fleet, stage, f, v, p) for f, v, p in hurdle.feature_layout(pm))
-    schema = "taxi_type string, stage string, feature string, value string, position int"
-    return spark.createDataFrame(rows, schema)
+    return hurdle.feature_slots(tables_for(spark, data_dir).model_rows())
+
+
+ENCODE_FEATURES_SQL = sql.MODEL_BASE + f""", {sql.SEEN_VALUES},
+numbers AS (SELECT * FROM (SELECT DISTINCT taxi_type, stage FROM seen), (SELECT unnest({list(config.NUMERIC_FEATURES)}) AS feature,
+              generate_subscripts({list(config.NUMERIC_FEATURES)}, 1) - 1 AS position))
+SELECT taxi_type, stage, feature, NULL AS value, position FROM numbers UNION ALL
+SELECT taxi_type, stage, feature, value,
+  row_number() OVER (PARTITION BY taxi_type, stage ORDER BY at, value) + {len(config.NUMERIC_FEATURES) - 1} FROM seen"""
+
+
+def scored_test_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean trip of the test months, unsampled, with its fleet's scores.
+
+    Written once for the folder's tables; all reports on model quality read it.
+    """
+    t = tables_for(spark, data_dir)
+    if t.scored is None:
+        rows = enrich.zone_enrich(t.test_features(), t.lookup())
+        parts = [m.score(rows.where(F.col("taxi_type") == fleet)) for fleet, m in fleet_models(spark, data_dir).items()]
+        t.scored = written(_union(parts), "scored-trips")
+    return t.scored
+
+
+def evaluate_subgroups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fleet's model quality on test trips by hour, weekday and every category, to find where it fails."""
+    return subgroups.subgroup_quality(scored_test_trips(spark, data_dir), ("pickup_hour", "pickup_weekday", *config.CATEGORICAL_FEATURES))
+
+
+def tip_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted tip probabilities of test trips against how often such trips were tipped."""
+    return subgroups.calibration_bands(scored_test_trips(spark, data_dir))
 
 
 def tip_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,9 +123,9 @@ def hurdle_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(F.col("month_split").isin("train", "valid"), 1)).alias("samples_train_valid"),
         F.count(F.when(F.col("month_split") == "test", 1)).alias("samples_test"),
         F.avg(F.when(F.col("month_split") == "test", F.col("tip_given").cast("double"))).alias("tip_rate_test"))
-    scored = _union([m.score(_test_rows(spark, data_dir, fleet)).select(
+    scored = written(_union([m.score(_test_rows(spark, data_dir, fleet)).select(
         "taxi_type", "tip_given", "tip_probability", "predicted_class", "log_tip_amount", "predicted_log_tip")
-        for fleet, m in models.items()]).persist()
+        for fleet, m in models.items()]), "scored-sample")
     auc = metrics.exact_auc(scored, ["taxi_type"], "tip_given", "tip_probability").select("taxi_type", "roc_auc")
     thr = metrics.threshold_metrics(scored, ["taxi_type"], "tip_given", "predicted_class").select(
         "taxi_type", "precision_at_0_5", "recall_at_0_5", "f1_at_0_5")

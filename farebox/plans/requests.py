@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox import config
-from farebox.operators import enrich, summaries
+from farebox.modeling.hurdle import CLASSIFIER, feature_slots
+from farebox.operators import drift, enrich, summaries
 from farebox.plans import sql
 from farebox.plans.tables import tables_for
-from farebox.session import checked_broadcast
+from farebox.session import checked_broadcast, written
 
 REQUEST_FEATURE_COLUMNS = (
     "request_id", "taxi_type", "pickup_hour", "pickup_weekday", "pickup_month", "trip_distance",
@@ -111,6 +112,30 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
             .where(F.size("problems") > 0))
 
 
+def request_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fleet and request day, the share of requests with zones or categories the models never saw.
+
+    Only the values in the fit rows are looked at; no model is fitted or loaded.
+    """
+    t = tables_for(spark, data_dir)
+    seen = feature_slots(t.model_rows()).where((F.col("stage") == CLASSIFIER) & F.col("value").isNotNull())
+    asked = t.requests().dropDuplicates(["request_id"]).where(F.col("taxi_type").isin(*[f.name for f in config.FLEETS]))
+    return drift.unseen_shares(asked, written(seen.select("taxi_type", "feature", "value"), "seen-values"))
+
+
+REQUEST_DRIFT_REPORT_SQL = sql.MODEL_BASE + f""", {sql.SEEN_VALUES},
+asked AS (SELECT DISTINCT * FROM tip_requests WHERE taxi_type IN ('yellow', 'green')),
+flags AS (SELECT taxi_type, CAST(requested_at AT TIME ZONE 'UTC' AS DATE) AS request_date,
+  {" OR ".join(f"""NOT EXISTS (FROM seen s WHERE s.stage = 'classifier' AND s.taxi_type = a.taxi_type
+                 AND s.feature = '{c}' AND s.value = a.{c})""" for c in drift.ZONES)} AS zone,
+  {" OR ".join(f"""NOT EXISTS (FROM seen s WHERE s.stage = 'classifier' AND s.taxi_type = a.taxi_type
+                 AND s.feature = '{c}' AND s.value = a.{c})""" for c in drift.CATEGORIES)} AS category
+  FROM asked a)
+SELECT taxi_type, request_date, count(*) AS requests, count(*) FILTER (WHERE zone) AS unseen_zone,
+  count(*) FILTER (WHERE category) AS unseen_category, count(*) FILTER (WHERE zone OR category) / count(*) AS unseen_share
+FROM flags GROUP BY ALL"""
+
+
 def _in_list(values) -> str:
     return "(" + ", ".join(f"'{v}'" for v in values) + ")"
 

@@ -8,7 +8,7 @@ the jobs themselves never run it.
 
 from __future__ import annotations
 
-from farebox.config import NA_TOKENS
+from farebox.config import CATEGORICAL_FEATURES, NA_TOKENS
 from farebox.sources.trips import RAW_SCHEMAS, SCAN_COLUMNS
 
 
@@ -111,3 +111,12 @@ def with_ctes(*ctes: str) -> str:
 
 TRIP_BASE = with_ctes(SCAN, FILES, CLEAN, FEATURES)
 MODEL_BASE = with_ctes(SCAN, FILES, CLEAN, FEATURES, LOOKUP, ENRICHED, MODEL)
+
+
+def _seen_values(stage: str, tipped: str) -> str:
+    return " UNION ALL ".join(
+        f"SELECT DISTINCT taxi_type, '{stage}' AS stage, {k} AS at, '{c}' AS feature, {c} AS value FROM model "
+        f"WHERE month_split <> 'test'{tipped}" for k, c in enumerate(CATEGORICAL_FEATURES))
+
+
+SEEN_VALUES = f"seen AS ({_seen_values('classifier', '')} UNION ALL {_seen_values('regressor', ' AND tip_given = 1')})"

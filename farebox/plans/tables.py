@@ -37,6 +37,8 @@ class TripTables:
     _model: DataFrame | None = None
     #: Models fitted on these tables, by fleet and settings.
     models: dict = field(default_factory=dict)
+    #: All test trips with their scores, once written.
+    scored: DataFrame | None = None
 
     def path(self, table: str) -> str:
         return f"{self.data_dir.rstrip('/')}/{table}.parquet"

@@ -164,7 +164,7 @@ def test_exact_auc_matches_brute_force_on_many_ties(spark):
     neg = [s for _, lab, s in rows if lab == 0]
     want = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
     df = spark.createDataFrame(rows, "k string, label int, s double")
-    assert abs(metrics.exact_auc(df, ["k"], "label", "s", buckets=7).first()["roc_auc"] - want) < 1e-12
+    assert abs(metrics.exact_auc(df, ["k"], "label", "s").first()["roc_auc"] - want) < 1e-12
     assert abs(metrics.binned_auc(df, ["k"], "label", "s").first()["roc_auc"] - want) < 0.005
 
 

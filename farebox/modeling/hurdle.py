@@ -10,8 +10,8 @@ category value seen in fitting for eight text columns (values in binary
 ascending order). An unseen value sets no slot: ``StringIndexer`` maps it to
 one extra index and ``OneHotEncoder(dropLast=True)`` drops exactly that slot.
 
-Early stopping uses a hashed 10% of the fit rows (``validationIndicatorCol``),
-chosen from each row's identity, so it does not depend on partitioning.
+Early stopping uses a hashed 10% of the fit rows, chosen by what a row holds, so
+it depends neither on partitioning nor on how the trips lie in files.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ import json
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
@@ -30,12 +30,13 @@ from pyspark.sql import functions as F
 from farebox.config import CATEGORICAL_FEATURES, MODEL_FEATURES, NUMERIC_FEATURES, SEED, TARGET_NOTE
 from farebox.functions.features import uniform_hash
 from farebox.operators.metrics import hurdle_combine
-from farebox.sources.trips import ID_COLUMNS
 
 CLASSIFIER = "classifier"
 REGRESSOR = "regressor"
-#: Partitions of the fit rows, whatever the cluster. The caps per file bound what they hold.
-FIT_PARTITIONS = 16
+#: Rounds without a better held-out loss after which the classifier's fitting ends.
+PATIENCE = 10
+#: What tells one fit row from another; equal rows are interchangeable.
+ROW_CONTENT = MODEL_FEATURES + ("tip_amount",)
 
 
 @dataclass(frozen=True)
@@ -46,11 +47,13 @@ class BoostSettings:
     max_iter: int = 150
     step_size: float = 0.1
     seed: int = SEED
-    max_depth: int = 5
+    classifier_depth: int = 2
+    regressor_depth: int = 5
     min_instances_per_node: int = 20
     max_bins: int = 64
     holdout_fraction: float = 0.1
-    validation_tol: float = 0.001
+    classifier_tol: float = 0.0002
+    regressor_tol: float = 0.001
     checkpoint_interval: int = 10
 
 
@@ -72,18 +75,37 @@ def feature_stages() -> list:
     return [indexer, encoder, assembler]
 
 
-def with_holdout(rows: DataFrame, settings: BoostSettings, id_cols: tuple[str, ...] = ID_COLUMNS) -> DataFrame:
-    u = uniform_hash(*[F.col(c) for c in id_cols], seed=settings.seed + 1)
+def with_holdout(rows: DataFrame, settings: BoostSettings) -> DataFrame:
+    u = uniform_hash(*[F.col(c) for c in ROW_CONTENT], seed=settings.seed + 1)
     return rows.withColumn("is_holdout", u < settings.holdout_fraction)
 
 
-def _estimator(stage: str, settings: BoostSettings, spark: SparkSession):
+def in_fit_order(rows: DataFrame, n_rows: int) -> DataFrame:
+    """The rows in an order and in partitions that only depend on what they hold.
+
+    The booster samples its split points partition by partition, so the same rows give
+    the same trees only if they always lie alike. Their number follows from the rows alone,
+    whatever the cluster: few for small fits, whose rounds are too short to be shared out
+    further, and never more than a million rows in one.
+    """
+    partitions = max(4, min(16, n_rows // 20_000), n_rows // 1_000_000)
+    return rows.repartition(partitions, *ROW_CONTENT).sortWithinPartitions(*ROW_CONTENT)
+
+
+def estimator(stage: str, settings: BoostSettings, spark: SparkSession, early_stop: bool = True):
+    """The stage's booster. It stops on its own on held-out rows, unless the caller chooses the rounds.
+
+    Whether a trip is tipped depends on many things a little, which many shallow trees learn
+    best; the size of a tip takes deeper ones.
+    """
     common = dict(
         featuresCol="features", maxIter=settings.max_iter, stepSize=settings.step_size, seed=settings.seed,
-        maxDepth=settings.max_depth, minInstancesPerNode=settings.min_instances_per_node,
-        maxBins=settings.max_bins, validationIndicatorCol="is_holdout", validationTol=settings.validation_tol,
-        subsamplingRate=1.0, featureSubsetStrategy="all",
+        minInstancesPerNode=settings.min_instances_per_node, maxBins=settings.max_bins, subsamplingRate=1.0,
+        featureSubsetStrategy="all", maxDepth=settings.classifier_depth if stage == CLASSIFIER else settings.regressor_depth,
     )
+    if early_stop:
+        common["validationIndicatorCol"] = "is_holdout"
+        common["validationTol"] = settings.classifier_tol if stage == CLASSIFIER else settings.regressor_tol
     if spark.sparkContext.getCheckpointDir():
         common["checkpointInterval"] = settings.checkpoint_interval
     if stage == CLASSIFIER:
@@ -91,6 +113,39 @@ def _estimator(stage: str, settings: BoostSettings, spark: SparkSession):
     return GBTRegressor(labelCol="log_tip_amount", lossType="squared", predictionCol="predicted_log_tip", **common)
 
 
+def rounds_with_patience(losses: list[float], patience: int = PATIENCE) -> tuple[int, int]:
+    """(rounds fitted, best round), both from 1, if fitting ends ``patience`` rounds after the lowest loss so far."""
+    best = 0
+    for k, loss in enumerate(losses):
+        if loss < losses[best]:
+            best = k
+        if k - best == patience:
+            return k + 1, best + 1
+    return len(losses), best + 1
+
+
+def after_rounds(model: GBTClassificationModel, rounds: int, spark: SparkSession) -> GBTClassificationModel:
+    """The boosted model as it was after so many rounds: its first trees with their weights."""
+    context, fitted = spark.sparkContext, model._java_obj
+    ml = context._jvm.org.apache.spark.ml
+    trees = context._gateway.new_array(ml.regression.DecisionTreeRegressionModel, rounds)
+    weights = context._gateway.new_array(context._jvm.double, rounds)
+    for k, (tree, weight) in enumerate(zip(fitted.trees()[:rounds], model.treeWeights)):
+        trees[k], weights[k] = tree, weight
+    return GBTClassificationModel(ml.classification.GBTClassificationModel(fitted.uid(), trees, weights))
+
+
+def boost_with_patience(train: DataFrame, held_out: DataFrame, settings: BoostSettings) -> tuple[GBTClassificationModel, int, int]:
+    """The classifier after its best round on held-out rows, the rounds fitted and the best one.
+
+    All rounds are fitted in one go and those after the best one cut off, because a fit
+    cannot be continued, and its first trees are those of a shorter fit.
+    """
+    trees = estimator(CLASSIFIER, settings, train.sparkSession, early_stop=False).fit(train)
+    rounds, best = rounds_with_patience(trees.evaluateEachIteration(held_out))
+    return after_rounds(trees, best, train.sparkSession), rounds, best
+
+
 def stage_rows(model_rows: DataFrame, stage: str) -> DataFrame:
     """Fit rows of a stage: months 1-10; the regressor only sees tipped trips."""
     fit = model_rows.where(F.col("month_split").isin("train", "valid"))
@@ -100,19 +155,18 @@ def stage_rows(model_rows: DataFrame, stage: str) -> DataFrame:
 
 
 def fit_stage(model_rows: DataFrame, stage: str, settings: BoostSettings = BoostSettings()) -> PipelineModel:
-    """Fit one stage on one fleet's model rows (which must carry the row identity)."""
+    """Fit one stage on one fleet's model rows."""
     spark = model_rows.sparkSession
     rows = with_holdout(stage_rows(model_rows, stage), settings)
-    if stage == CLASSIFIER:
-        labels = rows.agg(F.countDistinct("tip_given").alias("n"), F.count(F.lit(1)).alias("rows")).first()
-        if labels["rows"] == 0 or labels["n"] < 2:
-            raise ValueError("The classifier's fit set is empty or has a single class")
-    elif rows.limit(1).count() == 0:
+    found = rows.agg(F.countDistinct("tip_given").alias("labels"), F.count("*").alias("rows")).first()
+    if stage == CLASSIFIER and found["labels"] < 2:
+        raise ValueError("The classifier's fit set is empty or has a single class")
+    if found["rows"] == 0:
         raise ValueError("The regressor's fit set has no tipped trips")
-    # The booster samples its split points partition by partition, so the same rows
-    # give the same trees only if they always lie in the same partitions and order.
-    rows = rows.repartition(FIT_PARTITIONS, *ID_COLUMNS).sortWithinPartitions(*ID_COLUMNS)
-    return Pipeline(stages=feature_stages() + [_estimator(stage, settings, spark)]).fit(rows)
+    layout = Pipeline(stages=feature_stages()).fit(rows)
+    prepared = in_fit_order(layout.transform(rows), found["rows"])
+    trees = estimator(stage, settings, spark).fit(prepared)
+    return PipelineModel(stages=[*layout.stages, trees])
 
 
 @dataclass

@@ -6,13 +6,18 @@ with the same fleet models fit them once, and new trip files bring new models.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import types
 
 from farebox import config
 from farebox.functions.features import rint_round
-from farebox.modeling import hurdle
+from farebox.modeling import hurdle, ranges, tuning
 from farebox.operators import enrich, metrics, subgroups
 from farebox.plans import sql
 from farebox.plans.evaluation import METRIC_NAMES
@@ -21,18 +26,27 @@ from farebox.plans.tables import tables_for
 from farebox.session import fresh_dir, written
 from farebox.sources.store import read_json_document, write_json_document
 
+T = TypeVar("T")
+
 
 def fleet_models(spark: SparkSession, data_dir: str,
                  settings: hurdle.BoostSettings = hurdle.BoostSettings()) -> dict[str, hurdle.HurdleModel]:
     """One independent two-stage model per fleet, fitted on the model table's fit rows."""
     t = tables_for(spark, data_dir)
-    out = {}
-    for fleet in config.FLEETS:
-        key = (fleet.name, settings)
-        if key not in t.models:
-            t.models[key] = hurdle.fit_hurdle(t.model_rows(), fleet.name, settings)
-        out[fleet.name] = t.models[key]
-    return out
+    rows = t.model_rows()
+
+    def fit(fleet: str) -> hurdle.HurdleModel:
+        if (fleet, settings) not in t.models:
+            t.models[fleet, settings] = hurdle.fit_hurdle(rows, fleet, settings)
+        return t.models[fleet, settings]
+
+    return dict(zip((f.name for f in config.FLEETS), _each_fleet(spark, fit)))
+
+
+def _each_fleet(spark: SparkSession, job: Callable[[str], T]) -> list[T]:
+    """Runs a job for all fleets at once: a round of boosting is too short to keep a cluster busy."""
+    with ThreadPoolExecutor(len(config.FLEETS)) as pool:
+        return list(pool.map(inheritable_thread_target(spark)(job), [f.name for f in config.FLEETS]))
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -57,7 +71,7 @@ numbers AS (SELECT * FROM (SELECT DISTINCT taxi_type, stage FROM seen), (SELECT
               generate_subscripts({list(config.NUMERIC_FEATURES)}, 1) - 1 AS position))
 SELECT taxi_type, stage, feature, NULL AS value, position FROM numbers UNION ALL
 SELECT taxi_type, stage, feature, value,
-  row_number() OVER (PARTITION BY taxi_type, stage ORDER BY at, value) + {len(config.NUMERIC_FEATURES) - 1} FROM seen"""
+  row_number() OVER (PARTITION BY taxi_type, stage ORDER BY k, value) + {len(config.NUMERIC_FEATURES) - 1} FROM seen"""
 
 
 def scored_test_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +97,39 @@ def tip_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return subgroups.calibration_bands(scored_test_trips(spark, data_dir))
 
 
+def tune_tip_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each fleet's classifier with rounds and threshold chosen on October, tested against a threshold of 0.5.
+
+    Fitted on all training trips, unsampled. The chosen models are saved with their thresholds.
+    """
+    out = output_dir or fresh_dir(spark, "tuned")
+    t = tables_for(spark, data_dir)
+
+    def tune(fleet: str) -> tuple[tuning.TunedClassifier, tuple]:
+        rows = written(t.enriched().where(F.col("taxi_type") == fleet), "fleet-trips")
+        tuned = tuning.tune_classifier(rows, fleet)
+        return tuned, tuning.threshold_report(tuned, rows.where("month_split = 'test'"))
+
+    report = []
+    for tuned, tested in _each_fleet(spark, tune):
+        tuned.save(f"{out}/{tuned.taxi_type}")
+        report.append((tuned.taxi_type, tuned.rounds, tuned.best_round, tuned.threshold, *tested))
+    return spark.createDataFrame(report, "taxi_type string, rounds int, best_round int, threshold double, test_rows long, "
+                                         "balanced_accuracy double, balanced_accuracy_at_0_5 double")
+
+
+def predict_tip_ranges(spark: SparkSession, data_dir: str, outside: float = 0.1) -> DataFrame:
+    """The range that each tipped test trip's tip most likely falls in: one in ten below it, one in ten above."""
+    t = tables_for(spark, data_dir)
+
+    def predict(fleet: str) -> DataFrame:
+        rows = written(t.enriched().where((F.col("taxi_type") == fleet) & (F.col("tip_given") == 1)), "tipped-trips")
+        return ranges.fit_ranges(rows, outside).add_to(rows.where("month_split = 'test'"))
+
+    parts = _each_fleet(spark, predict)
+    return _union(parts).select("taxi_type", "pickup_month", "fare_amount", "tip_amount", "tip_low", "tip_high")
+
+
 def tip_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage one per fleet, scored on the test months: probability and class of a tip."""
     models = fleet_models(spark, data_dir)
@@ -242,10 +289,10 @@ def boosting_validation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
             losses = hurdle.boosting_curve(pm, held)
             kept = pm.stages[-1].getNumTrees
             out.extend((fleet, stage, i + 1, float(v), kept) for i, v in enumerate(losses))
-    schema = T.StructType([
-        T.StructField("taxi_type", T.StringType()), T.StructField("stage", T.StringType()),
-        T.StructField("round", T.IntegerType()), T.StructField("holdout_loss", T.DoubleType()),
-        T.StructField("stopped_at", T.IntegerType()),
+    schema = types.StructType([
+        types.StructField("taxi_type", types.StringType()), types.StructField("stage", types.StringType()),
+        types.StructField("round", types.IntegerType()), types.StructField("holdout_loss", types.DoubleType()),
+        types.StructField("stopped_at", types.IntegerType()),
     ])
     return spark.createDataFrame(out, schema)
 

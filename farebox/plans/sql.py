@@ -115,7 +115,7 @@ MODEL_BASE = with_ctes(SCAN, FILES, CLEAN, FEATURES, LOOKUP, ENRICHED, MODEL)
 
 def _seen_values(stage: str, tipped: str) -> str:
     return " UNION ALL ".join(
-        f"SELECT DISTINCT taxi_type, '{stage}' AS stage, {k} AS at, '{c}' AS feature, {c} AS value FROM model "
+        f"SELECT DISTINCT taxi_type, '{stage}' AS stage, {k} AS k, '{c}' AS feature, {c} AS value FROM model "
         f"WHERE month_split <> 'test'{tipped}" for k, c in enumerate(CATEGORICAL_FEATURES))
 
 

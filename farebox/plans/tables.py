@@ -55,7 +55,9 @@ class TripTables:
         return trip_source.scan_trips(self.spark, self.fleet_paths(), keep_ids=keep_ids)
 
     def file_month_table(self) -> DataFrame:
-        return trip_source.file_months(self.scan())
+        delivered = [(fleet, name) for fleet, path in self.fleet_paths().items()
+                     for name in trip_source.delivered_names(self.spark, path)]
+        return trip_source.file_months(self.scan(), delivered)
 
     def file_rows(self) -> list:
         if self._file_rows is None:

@@ -15,9 +15,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -84,12 +85,25 @@ def read_raw(spark: SparkSession, path: str, fleet: Fleet, with_ids: bool = True
         df = spark.read.schema(RAW_SCHEMAS[fleet.name]).parquet(path)
         ids = (F.col("_metadata.file_name").alias("_file_name"), F.col("_metadata.row_index").alias("_row_index"))
         return df.select("*", *ids) if with_ids else df
-    df = _read_delivered(spark, listed.inputFiles(), fleet)
+    df = read_delivered(spark, listed.inputFiles(), fleet)
     return df if with_ids else df.drop(*ID_COLUMNS)
 
 
-def _read_delivered(spark: SparkSession, files: list[str], fleet: Fleet) -> DataFrame:
-    """Monthly files whose column types may differ: equal ones are read together, then cast."""
+def delivered_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the monthly files under ``path``, empty ones too; none if the rows name their files."""
+    listed = spark.read.parquet(path)
+    return [] if "source_file" in listed.columns else sorted(file_name(f) for f in listed.inputFiles())
+
+
+def file_name(path: str) -> str:
+    return unquote(path.rstrip("/").rpartition("/")[2])
+
+
+def read_delivered(spark: SparkSession, files: list[str], fleet: Fleet) -> DataFrame:
+    """Monthly files whose column types may differ: equal ones are read together, then cast.
+
+    A row without the name of its delivery file gets that of the file it lies in.
+    """
     groups: dict[str, list[str]] = {}
     for file in sorted(files):
         groups.setdefault(spark.read.parquet(file).schema.json(), []).append(file)
@@ -97,10 +111,11 @@ def _read_delivered(spark: SparkSession, files: list[str], fleet: Fleet) -> Data
     frames = []
     for members in groups.values():
         part = spark.read.parquet(*members)
-        name = F.col("_metadata.file_name")
+        lies_in = F.col("_metadata.file_name")
+        name = F.coalesce("source_file", lies_in) if "source_file" in part.columns else lies_in
         frames.append(part.select(
             *[(F.col(f.name) if f.name in part.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in declared],
-            name.alias("source_file"), name.alias("_file_name"), F.col("_metadata.row_index").alias("_row_index")))
+            name.alias("source_file"), lies_in.alias("_file_name"), F.col("_metadata.row_index").alias("_row_index")))
     return reduce(DataFrame.unionByName, frames)
 
 
@@ -179,21 +194,20 @@ def scan_trips(
     return out
 
 
-def file_months(trips: DataFrame) -> DataFrame:
+def file_months(trips: DataFrame, delivered: list[tuple[str, str]] | None = None) -> DataFrame:
     """Each fleet's delivery files numbered 1.. in binary name order, with row counts.
 
     The number is the position in the listing, not the month of any timestamp:
-    a missing file shifts every later one down.
+    a missing file shifts every later one down. ``delivered`` lists (fleet, file)
+    as they were found, so that a file without rows keeps its place too.
     """
-    from pyspark.sql.window import Window
-
-    files = trips.groupBy("taxi_type", "source_file").agg(F.count(F.lit(1)).alias("raw_rows"))
+    keys = ["taxi_type", "source_file"]
+    files = trips.groupBy(*keys).agg(F.count(F.lit(1)).alias("raw_rows"))
+    if delivered:
+        listed = trips.sparkSession.createDataFrame(delivered, "taxi_type string, source_file string")
+        files = listed.join(files, keys, "full").select(*keys, F.coalesce("raw_rows", F.lit(0)).cast("long").alias("raw_rows"))
     w = Window.partitionBy("taxi_type").orderBy("source_file")
-    return files.select(
-        "taxi_type", "source_file",
-        F.dense_rank().over(w).cast("int").alias("pickup_month"),
-        "raw_rows",
-    )
+    return files.select(*keys, F.dense_rank().over(w).cast("int").alias("pickup_month"), "raw_rows")
 
 
 def with_file_month(trips: DataFrame, file_month_rows: list) -> DataFrame:

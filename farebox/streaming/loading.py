@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farebox.config import FLEETS
+from farebox.config import FLEETS, Fleet
 from farebox.operators import cleaning
 from farebox.session import fresh_dir
 from farebox.sources import trips as trip_source
@@ -16,6 +16,9 @@ from farebox.streaming.trips import MONTHLY_SCHEMA, PER_FILE_SCHEMA, months_from
 
 STORED_CLEAN_COLUMNS = tuple(c for c in cleaning.CLEAN_COLUMNS if c != "pickup_month")
 
+#: What Spark lists of a file; its content is never read here.
+FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("taxi_type", T.StringType()), T.StructField("source_file", T.StringType()),
     T.StructField("raw_rows", T.LongType()), T.StructField("clean_rows", T.LongType()),
@@ -25,30 +28,34 @@ MANIFEST_SCHEMA = T.StructType([
 def ingest_files(spark: SparkSession, paths: dict[str, str], store_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Append each newly arrived file's clean rows to the stored table, exactly once.
 
-    The file stream source's checkpoint lists the files already taken, so a
-    restart skips them; each micro-batch writes its clean rows and its per-file
-    counts through a ``BatchStore``, so a batch replayed after a stop is not
-    stored twice. Returns per-file raw, clean and rejected row counts.
+    The stream is one of file names: its checkpoint lists the files already taken, so a
+    restart skips them. Each micro-batch reads its files as a batch job does, every one with
+    its own column types, and writes the clean rows and per-file counts through a
+    ``BatchStore``, so a batch replayed after a stop is not stored twice. A file without rows
+    is listed with a count of 0. Returns per-file raw, clean and rejected row counts.
     """
     store = BatchStore(spark, f"{store_dir}/batches")
     for fleet in FLEETS:
         if fleet.name not in paths:
             continue
-        raw = (spark.readStream.schema(trip_source.RAW_SCHEMAS[fleet.name])
-               .option("maxFilesPerTrigger", files_per_batch).parquet(stream_path(paths[fleet.name])))
-        trips = trip_source.standardize(raw, fleet, keep_ids=False)
+        arrived = (spark.readStream.format("binaryFile").schema(FILE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+                   .load(stream_path(paths[fleet.name])).select("path"))
 
-        def handle(batch: DataFrame, batch_id: int, fleet_name: str = fleet.name) -> None:
-            if store.is_committed(_batch_key(fleet_name, batch_id)):
+        def handle(batch: DataFrame, batch_id: int, fleet: Fleet = fleet) -> None:
+            key = _batch_key(fleet.name, batch_id)
+            files = [r["path"] for r in batch.collect()]
+            if not files or store.is_committed(key):
                 return
-            batch = batch.persist()
-            clean = cleaning.clean_trips(batch).select(*STORED_CLEAN_COLUMNS)
-            counts = batch.groupBy("taxi_type", "source_file").agg(
+            raw = trip_source.read_delivered(spark, files, fleet)
+            trips = trip_source.standardize(raw, fleet, keep_ids=False).persist()
+            clean = cleaning.clean_trips(trips).select(*STORED_CLEAN_COLUMNS)
+            counts = trips.groupBy("taxi_type", "source_file").agg(
                 F.count(F.lit(1)).alias("raw_rows"), F.count(F.when(cleaning.is_clean(), 1)).alias("clean_rows"))
-            store.write(_batch_key(fleet_name, batch_id), {"clean_trips": clean, "files": counts})
-            batch.unpersist()
+            empty = [(fleet.name, trip_source.file_name(f), 0, 0) for f in files if spark.read.parquet(f).isEmpty()]
+            store.write(key, {"clean_trips": clean, "files": counts.unionByName(spark.createDataFrame(empty, MANIFEST_SCHEMA))})
+            trips.unpersist()
 
-        q = (trips.writeStream.option("checkpointLocation", f"{store_dir}/checkpoint/{fleet.name}")
+        q = (arrived.writeStream.option("checkpointLocation", f"{store_dir}/checkpoint/{fleet.name}")
              .foreachBatch(handle).trigger(availableNow=True).start())
         q.awaitTermination()
         if q.exception() is not None:

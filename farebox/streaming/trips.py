@@ -45,7 +45,9 @@ def stream_trips(spark: SparkSession, paths: dict[str, str], files_per_batch: in
         reader = spark.readStream.schema(trip_source.RAW_SCHEMAS[fleet.name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        frames.append(trip_source.standardize(reader.parquet(stream_path(paths[fleet.name])), fleet, keep_ids=False))
+        raw = reader.parquet(stream_path(paths[fleet.name]))
+        named = raw.withColumn("source_file", F.coalesce("source_file", "_metadata.file_name"))
+        frames.append(trip_source.standardize(named, fleet, keep_ids=False))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from farebox.operators.summaries import exact_money_mean
 from farebox.plans import artifacts, trips
+from farebox.streaming import loading
 from farebox.streaming.trips import wall_clock_hour
 
 
@@ -39,6 +40,25 @@ def test_delivered_files_are_read_with_their_own_types_and_as_they_arrive(spark,
     assert counts(str(tmp_path)) == {f: v for f, v in whole.items() if v[0] <= 3}
 
 
+def test_an_empty_delivery_keeps_its_month(spark, sf001, tmp_path, scratch):
+    import pyarrow.parquet as pq
+
+    for month in (1, 2, 3, 4):
+        _deliver(spark, sf001, tmp_path, month, whole_passengers=month == 2)
+    for fleet in ("yellow", "green"):
+        march = tmp_path / f"{fleet}_trips.parquet" / f"{fleet}_tripdata_2025-03.parquet"
+        pq.write_table(pq.read_table(march).slice(0, 0), march)
+    months = {(r.taxi_type, r.pickup_month): r.raw_rows for r in trips.file_month(spark, str(tmp_path)).collect()}
+    assert len(months) == 8 and [k for k, n in months.items() if n == 0] == [("green", 3), ("yellow", 3)]
+    clean = trips.clean_trips(spark, str(tmp_path))
+    assert {r[0] for r in clean.select("pickup_month").distinct().collect()} == {1, 2, 4}
+    report = loading.ingest_trip_files(spark, str(tmp_path), scratch)
+    assert {(r.taxi_type, r.source_file): r.raw_rows for r in report.collect()} == {
+        (r.taxi_type, r.source_file): r.raw_rows for r in trips.file_month(spark, str(tmp_path)).collect()}
+    stored = loading.stored_clean_trips(spark, scratch).select(*clean.columns)
+    assert stored.count() and stored.exceptAll(clean).isEmpty() and clean.exceptAll(stored).isEmpty()
+
+
 def test_kept_tables_follow_new_files(spark, sf001, tmp_path):
     import shutil
 

@@ -1,9 +1,9 @@
-"""Exact, repeatable sampling that does not depend on partitioning.
+"""Exact, repeatable sampling that depends on what rows hold, not on where they lie.
 
-Each row's identity (its file name and position in the file) is hashed with
-the seed into a number ``u`` in [0, 1). "The first ``cap`` rows by ``u``" is a
-choice that depends only on the input and the seed, never on how Spark splits
-the work.
+A row's columns are hashed with the seed into a number ``u`` in [0, 1). "The first
+``cap`` rows by ``u``" is a choice that stays the same when the input is partitioned
+anew or rewritten in other files. Rows that repeat exactly have one ``u``; they are
+added up to one row with a count, of which as many copies are taken as there is room.
 
 A plain ``row_number()`` over ``Window.partitionBy(file)`` would send a whole
 file's rows to one task, which fails when one file holds a large share of the
@@ -45,15 +45,14 @@ def capped_sample(
     caps: dict[str, int] | int,
     seed: int,
     cap_col: str | None = None,
-    id_cols: tuple[str, ...] = ID_COLUMNS,
 ) -> DataFrame:
     """At most ``cap`` rows per group, without replacement, exactly ``min(n, cap)``.
 
     ``caps`` is one cap for every group, or a mapping from the value of
-    ``cap_col`` (for example the fleet) to its cap. ``id_cols`` identify each
-    row copy; they must be unique across the input.
+    ``cap_col`` (for example the fleet) to its cap. Each copy of a repeated row
+    counts as a row.
     """
-    u = uniform_hash(*[F.col(c) for c in group_cols], *[F.col(c) for c in id_cols], seed=seed)
+    u = uniform_hash(*[F.col(c) for c in df.columns], seed=seed)
     keyed = df.withColumn("_u", u).withColumn("_g", _group_key(group_cols))
 
     counts = keyed.groupBy("_g", *([cap_col] if cap_col else [])).count().collect()
@@ -83,13 +82,16 @@ def capped_sample(
         margin *= 4.0
 
     cap_expr = _literal_map({g: cap for g, (_, cap) in over.items()})
-    w = Window.partitionBy("_g").orderBy("_u", *id_cols)
+    earlier = Window.partitionBy("_g").orderBy("_u", *df.columns).rowsBetween(Window.unboundedPreceding, -1)
+    room = cap_expr[F.col("_g")] - F.coalesce(F.sum("_copies").over(earlier), F.lit(0))
     picked = (
-        candidates.withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") <= cap_expr[F.col("_g")])
-        .drop("_rn")
+        candidates.groupBy("_g", "_u", *df.columns).agg(F.count("*").alias("_copies"))
+        .withColumn("_taken", F.least(F.col("_copies"), room).cast("long"))
+        .where("_taken > 0")
+        .select(*df.columns, F.explode(F.sequence(F.lit(1).cast("long"), "_taken")).alias("_copy"))
+        .drop("_copy")
     )
-    return under_part.unionByName(picked).drop("_g", "_u")
+    return under_part.select(*df.columns).unionByName(picked)
 
 
 def preview_rows(df: DataFrame, n: int, seed: int, id_cols: tuple[str, ...] = ID_COLUMNS) -> DataFrame:

@@ -99,13 +99,13 @@ class TripTables:
     # Model table ---------------------------------------------------------------
     def sampled_features(self) -> DataFrame:
         return sampling.capped_sample(
-            self.features(keep_ids=True), ["taxi_type", "source_file"], self.caps, self.seed, cap_col="taxi_type")
+            self.features(keep_ids=False), ["taxi_type", "source_file"], self.caps, self.seed, cap_col="taxi_type")
 
     def model_rows(self) -> DataFrame:
-        """The model table with the file name and row identity kept (persisted)."""
+        """The model table with the file name kept (persisted)."""
         if self._model is None:
             rows = enrich.zone_enrich(self.sampled_features(), self.lookup())
-            keep = list(MODEL_TABLE_COLUMNS) + ["source_file", *trip_source.ID_COLUMNS]
+            keep = list(MODEL_TABLE_COLUMNS) + ["source_file"]
             self._model = rows.select(*keep).persist(StorageLevel.MEMORY_AND_DISK)
         return self._model
 

@@ -140,6 +140,20 @@ def test_capped_sample_is_exact_and_partition_free(spark, n):
     assert len({(r["_file_name"], r["_row_index"]) for r in one}) == len(one)
 
 
+def test_capped_sample_follows_content_not_files(spark, scratch):
+    from collections import Counter
+
+    # One row makes up most of a group; another group has few copies.
+    rows = [("a", 1.5, None)] * 400 + [("a", float(k), "x") for k in range(300)] + [("b", float(k % 40), None) for k in range(90)]
+    schema = "k string, fare double, note string"
+    spark.createDataFrame(rows, schema).repartition(3).write.parquet(f"{scratch}/one")
+    spark.createDataFrame(rows[::-1], schema).repartition(7, "fare").write.parquet(f"{scratch}/two")
+    for cap in (20, 60, 500):
+        one, two = (Counter(map(tuple, sampling.capped_sample(spark.read.parquet(f"{scratch}/{d}"), ["k"], cap, 42).collect())) for d in ("one", "two"))
+        assert one == two and one <= Counter(rows)
+        assert {k: sum(n for r, n in one.items() if r[0] == k) for k in "ab"} == {"a": min(cap, 700), "b": min(cap, 90)}
+
+
 def test_preview_rows_are_repeatable(spark):
     df = spark.createDataFrame([("f", i) for i in range(50)], "_file_name string, _row_index long")
     a = sorted(map(tuple, sampling.preview_rows(df.repartition(5), 10, 42).collect()))

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.llm.running import blocks, let, running
 from farebox.llm.tables import read_table, stored
 
 # The patterns never try again inside a run of characters that cannot match, so
@@ -35,9 +36,9 @@ WORD_BEFORE, BEFORE = rf"{_WORD}{_MARKS}{{1,4}}+$", 32
 #: At least seven digits in groups, as in "(415) 555-0123" or "DE89 3704 0044"; after a blank comes no lone digit and no network address.
 _GROUPED = (r"[+(]{0,2}+[A-Za-z]{0,4}+[0-9]"
             r"(?:(?:[./-]|\)[ -]?+| [/-] | \(?+(?=[0-9]{2})(?![0-9]{1,3}+(?:\.[0-9]{1,3}+){3}))?+[0-9]){6,30}(?![A-Za-z0-9]|[@._%+/-][A-Za-z0-9])")
-#: 8 to 80 characters without blanks, with "@" or at least three digits.
-_SOLID = (r"\+?+(?=[A-Za-z0-9._%+-]{1,64}+@|(?:[A-Za-z@._%+/-]{0,76}+[0-9]){3})"
-          r"[A-Za-z0-9][A-Za-z0-9@._%+/-]{6,78}[A-Za-z0-9](?![A-Za-z0-9])")
+#: Eight or more characters without blanks, with "@" or at least three digits.
+_SOLID = (r"\+?+(?=[A-Za-z0-9._%+-]++@[@._%+/-]*+[A-Za-z0-9]|(?:[A-Za-z@._%+/-]*+[0-9]){3})"
+          r"[A-Za-z0-9][A-Za-z0-9@._%+/-]{6,}[A-Za-z0-9](?![A-Za-z0-9])")
 #: A word, up to four separators, then an identifier-like string. A bracket around an area code belongs to the string.
 CONTEXT = rf"{_WORD}(?:(?!\(\+?[0-9]{{1,5}}\)){_MARKS}){{1,4}}+({_GROUPED}|{_SOLID})"
 
@@ -76,20 +77,14 @@ KINDS = {
 
 def located(text: Column, pattern: str) -> Column:
     """Every match of a pattern: array of (start, stop, value, before), stop excluded; before: the end of the text between it and the last match."""
-    gaps = F.transform(F.split(text, pattern, -1), lambda gap: F.struct(
-        F.length(gap).alias("size"), F.right(gap, F.lit(BEFORE)).alias("end")))
-    gap = lambda done: F.get(done["gaps"], done["n"])
-    step = lambda done, m: F.struct(
-        (done["n"] + 1).alias("n"),
-        (done["at"] + gap(done)["size"] + F.length(m)).alias("at"),
-        done["gaps"].alias("gaps"),
-        F.array_append(done["out"], F.struct(
-            (done["at"] + gap(done)["size"]).alias("start"),
-            (done["at"] + gap(done)["size"] + F.length(m)).alias("stop"),
-            m.alias("value"), gap(done)["end"].alias("before"))).alias("out"))
-    start = F.struct(F.lit(0).alias("n"), F.lit(0).alias("at"), gaps.alias("gaps"),
-                     _no_spans("struct<start:int,stop:int,value:string,before:string>").alias("out"))
-    return F.aggregate(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), start, step, lambda done: done["out"])
+    found = F.zip_with(
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1),
+        lambda m, gap: F.struct(m.alias("value"), F.length(gap).alias("gap"), F.right(gap, F.lit(BEFORE)).alias("before")))
+    stop = lambda at, m: at + m["gap"] + F.length(m["value"])
+    return running(
+        F.filter(found, lambda m: m["value"].isNotNull()), F.lit(0), stop, lambda at, m: F.struct(
+            (at + m["gap"]).alias("start"), stop(at, m).alias("stop"), m["value"].alias("value"), m["before"].alias("before")),
+        "struct<start:int,stop:int,value:string,before:string>")
 
 
 def pattern_spans(text: Column) -> Column:
@@ -107,7 +102,42 @@ def pattern_spans(text: Column) -> Column:
         return F.when(text.rlike(sign), spans).otherwise(_no_spans(f"{SPAN[:-1]},value:string,word:string>"))
 
     found = [of_kind(rank, kind) for rank, kind in enumerate(KINDS)]
-    return F.array_sort(F.concat(*found))
+    return F.sort_array(F.concat(*found))
+
+
+STRING = "struct<start:int,stop:int,value:string,word:string>"
+
+
+def _touching(strings: Column, known: Column) -> Column:
+    """Strings with seed, whether they touch known spans, and listed, whether one of those has a word of its own.
+
+    One pass over the ends of both: a string touches the spans that are open where it
+    starts and those that start before it stops. Strings must not overlap each other.
+    """
+    def end(at: Column, order: int, opens: int, worded: Column, string: Column) -> Column:
+        return F.struct(at.alias("at"), F.lit(order).alias("order"), F.lit(opens).alias("opens"),
+                        worded.cast("int").alias("worded"), string.alias("string"))
+
+    none, has_word = F.lit(None).cast(STRING), lambda k: k["word"] != ""
+    ends = F.sort_array(F.concat(
+        F.transform(strings, lambda s: end(s["stop"], 0, 0, F.lit(0), s)),
+        F.transform(known, lambda k: end(k["stop"], 1, -1, -has_word(k).cast("int"), none)),
+        F.transform(strings, lambda s: end(s["start"], 2, 0, F.lit(0), none)),
+        F.transform(known, lambda k: end(k["start"], 3, 1, has_word(k), none))))
+
+    def step(done: Column, e: Column) -> Column:
+        """open: spans open now; met: those open at the last string's start or since."""
+        def met(so_far: str, now: str, change: str) -> Column:
+            return F.when(e["order"] == 2, done[now]).otherwise(done[so_far] + F.greatest(e[change], F.lit(0))).alias(so_far)
+
+        return F.struct((done["open"] + e["opens"]).alias("open"), met("met", "open", "opens"),
+                        (done["open_worded"] + e["worded"]).alias("open_worded"), met("met_worded", "open_worded", "worded"))
+
+    start = F.struct(*(F.lit(0).alias(c) for c in ("open", "met", "open_worded", "met_worded")))
+    judged = running(ends, start, step, lambda done, e: F.struct(
+        e["string"].alias("string"), (done["met"] > 0).alias("seed"), (done["met_worded"] > 0).alias("listed")),
+        f"struct<string:{STRING},seed:boolean,listed:boolean>")
+    return F.filter(judged, lambda j: j["string"].isNotNull())
 
 
 def context_strings(text: Column, known: Column) -> Column:
@@ -118,20 +148,18 @@ def context_strings(text: Column, known: Column) -> Column:
     """
     def described(m):
         value = F.regexp_extract(m["value"], CONTEXT, 2)
-        start = m["stop"] - F.length(value)
-        touching = F.filter(known, lambda k: (k["start"] < m["stop"]) & (k["stop"] > start))
-        return F.struct(
-            start.alias("start"), m["stop"].alias("stop"), value.alias("value"),
-            F.lower(F.regexp_extract(m["value"], r"^\p{L}+", 0)).alias("word"),
-            (F.size(touching) > 0).alias("seed"), F.exists(touching, lambda k: k["word"] != "").alias("listed"))
+        return F.struct((m["stop"] - F.length(value)).alias("start"), m["stop"].alias("stop"), value.alias("value"),
+                        F.lower(F.regexp_extract(m["value"], r"^\p{L}+", 0)).alias("word"))
 
     def plain(s, seed):
         return F.struct(*(s[c].alias(c) for c in ("start", "stop", "value", "word")), seed.alias("seed"))
 
     seeds = F.transform(F.filter(known, lambda k: k["word"] != ""), lambda k: plain(k, F.lit(True)))
-    others = F.transform(F.filter(F.transform(located(text, CONTEXT), described), lambda s: ~s["listed"]), lambda s: plain(s, s["seed"]))
-    kind = "struct<start:int,stop:int,value:string,word:string,seed:boolean>"
-    return F.when(text.rlike("@|[0-9][^0-9\\s]*+[0-9]"), F.concat(seeds, others)).otherwise(_no_spans(kind))
+    others = let(F.transform(located(text, CONTEXT), described), lambda strings: F.when(
+        (F.size(strings) > 0) & (F.size(known) > 0), F.transform(
+            F.filter(_touching(strings, known), lambda j: ~j["listed"]), lambda j: plain(j["string"], j["seed"])))
+        .otherwise(F.transform(strings, lambda s: plain(s, F.lit(False)))))
+    return F.when(text.rlike("@|[0-9][^0-9\\s]*+[0-9]"), F.concat(seeds, others)).otherwise(_no_spans(f"{STRING[:-1]},seed:boolean>"))
 
 
 def trusted_words(strings: DataFrame, rounds: int = ROUNDS) -> DataFrame:
@@ -166,7 +194,7 @@ def find_personal(documents: DataFrame, columns: list[str]) -> DataFrame:
             .groupBy("number").agg(F.collect_list(F.struct(
                 "start", F.lit(len(KINDS)).alias("rank"), "stop", F.lit("id").alias("kind"))).alias("more")))
     return scanned.join(more, "number", "left").select(
-        "row", "base", F.array_sort(F.concat("base", F.coalesce("more", _no_spans()))).alias("spans"))
+        "row", "base", F.sort_array(F.concat("base", F.coalesce("more", _no_spans()))).alias("spans"))
 
 
 def _listed(spans: str) -> Column:
@@ -186,18 +214,32 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redacted(text: Column, spans: Column) -> Column:
     """The text with every span replaced by its kind in angle brackets; overlapping spans become one."""
-    step = lambda done, s: F.when(
-        s["start"] >= done["at"],
-        F.struct(s["stop"].alias("at"), F.concat(
-            done["out"], F.substring(text, done["at"] + 1, s["start"] - done["at"]),
-            F.lit("<"), s["kind"], F.lit(">")).alias("out"))
-    ).otherwise(F.struct(F.greatest(done["at"], s["stop"]).alias("at"), done["out"].alias("out")))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    return F.aggregate(spans, start, step, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
+    def mark(start: Column, stop: Column, name: Column) -> Column:
+        return F.struct(start.alias("start"), stop.alias("stop"), name.alias("mark"))
+
+    marks = F.concat(F.transform(spans, lambda s: mark(s["start"], s["stop"], F.concat(F.lit("<"), s["kind"], F.lit(">")))),
+                     F.array(mark(F.length(text), F.length(text), F.lit(""))))
+    pieces = F.filter(
+        running(marks, F.lit(0), lambda at, m: F.greatest(at, m["stop"]), lambda at, m: F.struct(
+            at.alias("start"), m["start"].alias("stop"), m["mark"].alias("mark")), "struct<start:int,stop:int,mark:string>"),
+        lambda p: p["start"] <= p["stop"])
+
+    def joined(block: Column) -> Column:
+        """Cut from a block's own part of the text: finding a place takes longer the further in it lies."""
+        first = F.get(block, F.lit(0))["start"]
+        part = F.substring(text, first + 1, F.element_at(block, -1)["stop"] - first)
+        return let(part, lambda part: F.array_join(F.transform(block, lambda p: F.concat(
+            F.substring(part, p["start"] - first + 1, p["stop"] - p["start"]), p["mark"])), ""))
+
+    return F.array_join(F.transform(blocks(pieces), joined), "")
 
 
 def without_personal_data(documents: DataFrame) -> DataFrame:
-    """All documents with their columns; personal data in the texts is replaced by its kind."""
+    """All documents with their columns; personal data in the texts is replaced by its kind.
+
+    Null and empty texts stay as they are, repeated rows each stay, and no documents give
+    no rows. Texts may be of any length.
+    """
     found = find_personal(documents, documents.columns)
     text = F.when(F.size("spans") > 0, redacted(F.col("row.text"), F.col("spans"))).otherwise(F.col("row.text"))
     return found.select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in documents.columns))

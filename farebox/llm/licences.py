@@ -19,11 +19,12 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.llm.running import let, running
 from farebox.llm.tables import read_table
 
 #: What stands between words. Words are digits, ASCII letters and everything beyond ASCII.
 BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-#: Words after a rule's first one that its expression may read.
+#: Words that a rule's expression may read, its first one included. License fields are read to their end.
 REACH = 40
 
 #: Phrases that are always reported, wherever their words stand in a row.
@@ -265,15 +266,31 @@ ogl-uk-3.0 openssl osl-3.0 pddl-1.0 php-3.01 postgresql psf-2.0 python-2.0 ruby
 #: Words of identifiers and exceptions that may stand in a field before a further license.
 FIELD_WORDS = {"[0-9]+", "agpl", "and", "apache", "by", "cc", "cc0", "classpath", "clause", "bsd", "eupl", "exception", "exceptions",
                "gcc", "gfdl", "gpl", "later", "lgpl", "linux", "llvm", "mpl", "nc", "nd", "note", "only", "or", "sa",
-               "syscall", "with", "wtfpl"} | {w for label in DECLARED for w in re.findall("[a-z][a-z0-9]*", label)}
+               "syscall", "with", "wtfpl"} | {w for label in DECLARED for w in re.findall("[a-z0-9]*[a-z][a-z0-9]*", label)}
 #: First words of the rules that read license fields.
 FIELDS = {"license", "spdx"}
 
 
 def _field_rules() -> list[tuple[str, str]]:
     """(label, expression) of each license that only a field declares, alone or after others joined by "and" or "or"."""
-    before = f"(?:(?:(?:{'|'.join(sorted(FIELD_WORDS))}) )+(?:and|or) )?"
-    return [(label, f"license (?:identifier )?{before}{re.sub('[-.]', ' ', label)}(?! [0-9])") for label in DECLARED]
+    return [(label, f"license (?:identifier )?(?:.+ (?:and|or) )?{re.sub('[-.]', ' ', label)}(?! [0-9])") for label in DECLARED]
+
+
+#: Relatives of the GPL: the word in their name, and versions.
+RELATIVES = {"lgpl": ("(?:lesser|library)", ("2.0", "2.1", "3.0")), "agpl": ("affero", ("3.0",))}
+
+
+def _relative_rules() -> list[tuple[str, int, str, str]]:
+    """(label, priority, keyword, expression) of the standard notices, which give the version after the publisher."""
+    rules = []
+    for family, (name, versions) in RELATIVES.items():
+        for version in versions:
+            number = version.replace(".0", "(?: 0)?(?! [0-9])").replace(".", " ")
+            notice = (f"gnu {name} general public license(?: as published by the free software foundation)?(?: either)?"
+                      f" v(?:ersion )?{number}(?: of the license)?")
+            rules += [(f"{family}-{version}-or-later", 3, "later", f"{notice} or (?:at your option )?any later(?: version)?"),
+                      (f"{family}-{version}", 2, "published", notice)]
+    return rules
 
 
 def _rule_rows() -> list[tuple[str, str, int, str, str, bool]]:
@@ -283,6 +300,7 @@ def _rule_rows() -> list[tuple[str, str, int, str, str, bool]]:
         label, priority, keyword, expression = line.split("; ", 3)
         first = expression.split(" ")[0].split("(")[0]
         rows.append((first, label, int(priority), keyword, expression, False))
+    rows += [("gnu", *rule, False) for rule in _relative_rules()]
     rows += [("license", label, 2, " " + re.sub("[-.]", " ", label), expression, False) for label, expression in _field_rules()]
     return rows
 
@@ -312,27 +330,48 @@ def _rules() -> Column:
 DETECTION = "struct<start:int,back:int,rank:int,number:int,stop:int,label:string,priority:int,fixed:boolean,hides:boolean>"
 
 
+def _field(words: Column, place: Column) -> Column:
+    """The word at a place and all words of the license field that follow it.
+
+    Looks further ahead only while every word so far belongs to the field.
+    """
+    belongs = F.array(*(F.lit(w) for w in sorted(FIELD_WORDS | {"identifier"})))
+    outside = lambda w: ~(F.array_contains(belongs, w) | w.rlike("^[0-9]+$"))
+    ahead = F.slice(words, place + 1, F.size(words))
+    for reach in (REACH**3, REACH**2, REACH):
+        ahead = F.when(F.exists(F.slice(words, place + 2, reach - 1), outside), F.slice(words, place + 1, reach)).otherwise(ahead)
+
+    def cut(part: Column) -> Column:
+        size = F.array_position(F.transform(part, lambda w, i: (i > 0) & outside(w)), True).cast("int") - 1
+        return F.when(size > 0, F.slice(part, 1, size)).otherwise(part)
+
+    return let(ahead, cut)
+
+
 def detections(words: Column) -> Column:
     """Every place where a rule holds, in the order start, longest, highest priority, rule number."""
     rules = _rules()
     first = F.array(*(F.lit(w) for w in sorted({r[0] for r in _rule_rows()})))
 
     def at(place: Column) -> Column:
-        follows = F.array_join(F.slice(words, place + 1, REACH), " ")
+        word = F.get(words, place)
+        read = F.when(word == "license", _field(words, place)).otherwise(F.slice(words, place + 1, REACH))
+
+        def tried(follows: Column) -> Column:
+            held = F.filter(F.element_at(rules, word), lambda rule: F.contains(follows, rule["keyword"])
+                            & F.regexp_substr(follows, rule["expression"]).isNotNull())
+            return F.transform(held, lambda rule: detected(rule, F.size(F.split(F.regexp_substr(follows, rule["expression"]), " "))))
 
-        def tried(rule: Column) -> Column:
-            size = F.size(F.split(F.regexp_substr(follows, rule["expression"]), " "))
+        def detected(rule: Column, size: Column) -> Column:
             return F.struct(
                 place.alias("start"), (-size).alias("back"), (-rule["priority"]).alias("rank"), rule["number"].alias("number"),
                 (place + size).alias("stop"), rule["label"].alias("label"), rule["priority"].alias("priority"), rule["fixed"].alias("fixed"),
                 rule["hides"].alias("hides"))
 
-        held = F.filter(F.element_at(rules, F.get(words, place)), lambda rule: F.contains(follows, rule["keyword"])
-                        & F.regexp_substr(follows, rule["expression"]).isNotNull())
-        return F.transform(held, tried)
+        return let(F.array_join(read, " "), tried)
 
     places = F.filter(F.transform(words, lambda _, place: place), lambda place: F.array_contains(first, F.get(words, place)))
-    return F.array_sort(F.flatten(F.transform(places, at)))
+    return F.sort_array(F.flatten(F.transform(places, at)))
 
 
 def outermost(found: Column) -> Column:
@@ -342,16 +381,15 @@ def outermost(found: Column) -> Column:
     far the detections of at least priority 1, 2 and 3 have come. Fixed phrases stay;
     they and license fields hide nothing.
     """
-    def step(done: Column, d: Column) -> Column:
-        inside = F.element_at(done["reach"], F.greatest(d["priority"], F.lit(1))) >= d["stop"]
-        reach = F.when(d["hides"], F.transform(
-            done["reach"], lambda r, i: F.when(d["priority"] > i, F.greatest(r, d["stop"])).otherwise(r))).otherwise(done["reach"])
-        return F.struct(reach.alias("reach"), F.when(inside & ~d["fixed"], done["kept"]).otherwise(
-            F.array_append(done["kept"], d)).alias("kept"))
+    def further(reach: Column, d: Column) -> Column:
+        return F.when(d["hides"], F.transform(
+            reach, lambda r, i: F.when(d["priority"] > i, F.greatest(r, d["stop"])).otherwise(r))).otherwise(reach)
+
+    def kept(reach: Column, d: Column) -> Column:
+        return F.when(d["fixed"] | (F.element_at(reach, F.greatest(d["priority"], F.lit(1))) < d["stop"]), d)
 
-    start = F.struct(F.array(F.lit(0), F.lit(0), F.lit(0)).alias("reach"),
-                     F.expr(f"cast(array() as array<{DETECTION}>)").alias("kept"))
-    return F.aggregate(found, start, step, lambda done: done["kept"])
+    judged = running(found, F.array(F.lit(0), F.lit(0), F.lit(0)), further, kept, DETECTION)
+    return F.filter(judged, lambda d: d.isNotNull())
 
 
 def license_notices(documents: DataFrame) -> DataFrame:
@@ -370,7 +408,7 @@ def license_notices(documents: DataFrame) -> DataFrame:
     return (documents.select("doc_id", words.alias("words"))
             .select("doc_id", F.size("words").cast("long").alias("n_words"),
                     F.when(F.arrays_overlap("words", telling), detections(F.col("words"))).alias("found"))
-            .select("doc_id", "n_words", F.coalesce(outermost(F.col("found")), none).alias("notices")))
+            .select("doc_id", "n_words", F.when(F.size("found") > 0, outermost(F.col("found"))).otherwise(none).alias("notices")))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

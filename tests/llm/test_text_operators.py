@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -59,12 +60,43 @@ def test_license_fields_name_their_licenses(spark):
         tag + "MIT": {"spdx-tag", "mit"}, tag + "MIT-0": {"spdx-tag", "mit-0"}, tag + "Apache-2.0": {"spdx-tag", "apache-2.0"},
         tag + "(ISC OR Apache-2.0) AND MIT": {"spdx-tag", "isc", "apache-2.0", "mit"},
         tag + "Apache-2.0\n// mit Dank an alle": {"spdx-tag", "apache-2.0"},
-        "License: Apache-2.0": {"apache-2.0"}, "License: MIT": {"mit"}, "Apache 2.0.64 was slow; EPL 2-0": set()}
+        "License: Apache-2.0": {"apache-2.0"}, "License: MIT": {"mit"}, "Apache 2.0.64 was slow; EPL 2-0": set(),
+        tag + "0BSD OR Zlib": {"spdx-tag", "0bsd", "zlib"},
+        "License: " + "MPL-1.1 OR " * 9_000 + "Zlib OR ISC. Nothing or X11": {"mpl-1.1", "zlib", "isc"}}
     df = spark.createDataFrame(list(enumerate(wanted)), "doc_id long, text string")
     got = {r.doc_id: {d.label for d in r.notices} for r in licences.license_notices(df).collect()}
     assert got == dict(enumerate(wanted.values()))
 
 
+def test_notices_of_the_gpl_s_relatives_give_their_version(spark):
+    notice = "under the terms of the GNU {} General Public License as published by the Free Software Foundation{} version {} of the License"
+    later = ", or (at your option) any later version."
+    wanted = {notice.format("Lesser", "; either", "2.1") + later: "lgpl-2.1-or-later", notice.format("Library", "; either", "2") + later: "lgpl-2.0-or-later",
+              notice.format("Affero", ", either", "3") + later: "agpl-3.0-or-later", notice.format("Affero", ",", "3"): "agpl-3.0",
+              notice.format("Lesser", ",", "3"): "lgpl-3.0", "GNU Lesser General Public License v2.1": "lgpl-2.1"}
+    df = spark.createDataFrame(list(enumerate(wanted)), "doc_id long, text string")
+    got = {r.doc_id: {d.label for d in r.notices if not d.fixed} for r in licences.license_notices(df).collect()}
+    assert got == {k: {label} for k, label in enumerate(wanted.values())}
+
+
+def seconds(df):
+    """The quicker of two runs."""
+    taken = []
+    for _ in range(2):
+        start = time.monotonic()
+        df.write.format("noop").mode("overwrite").save()
+        taken.append(time.monotonic() - start)
+    return min(taken)
+
+
+@pytest.mark.parametrize("scan, phrase", [
+    (licences.license_notices, "all rights reserved; "),
+    (lambda df: df.select(personal.redacted(F.col("text"), personal.pattern_spans(F.col("text")))), "mail a@b.org or ")])
+def test_time_grows_with_the_matches_in_a_text(spark, scan, phrase):
+    few, many = (seconds(scan(spark.createDataFrame([(1, phrase * n)], "doc_id long, text string"))) for n in (10_000, 100_000))
+    assert many < 25 * few
+
+
 def test_every_rule_has_a_telling_word_and_compiles():
     telling = licences.telling_words()
     for first, _, _, _, expression, _ in licences._rule_rows():
@@ -163,6 +195,16 @@ def test_long_dialogues_are_cut_by_messages_and_keep_their_system_message(spark)
     assert got[2, "ann", 0].text.count("Be brief.") == 1
 
 
+def test_a_dialogue_stays_whole_however_long(spark):
+    # A made-up chat of 2,000 messages between two.
+    df = spark.range(2000).selectExpr("7L conv_id", "id turn", "if(id % 2 = 0, 'ann', 'bob') role", "concat('m', id) text")
+    got = dialogues.rotate_perspectives(df).collect()
+    assert sorted((r.speaker, r.part, r.n_messages) for r in got) == [("ann", 0, 2000), ("bob", 0, 2000)]
+    for r in got:
+        first = 0 if r.speaker == "ann" else 1
+        assert [r.text[m.start:m.stop] for m in r["mask"]] == [f"m{t}<|im_end|>" for t in range(first, 2000, 2)]
+
+
 # --- benchmark passages
 
 @pytest.mark.parametrize("pass_chars", [50_000_000, 300])
@@ -247,6 +289,16 @@ def test_context_takes_phone_numbers_and_grouped_cards_as_seeds(spark):
     assert out[0] == "Please call <phone> today" and out[100] == "Tel.: <phone>" and out[200] == "visa <card>"
 
 
+def test_context_finds_identifiers_of_any_length(spark):
+    # Made-up access tokens; "someuser@" is no identifier, as nothing follows its sign.
+    token = "tk-" + "a1B2c3D4" * 40
+    rows = [(i, f"contact user{i}@mail.example.com today") for i in range(60)]
+    rows += [(100, f"contact {token} today"), (101, "contact someuser@ x 1-2"), (102, "a contact: b@c.de +49 30 1234567, 10.0.0.1@x.org é " * 700)]
+    out = {r.doc_id: r.text for r in personal.without_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert out[100] == "contact <id> today" and out[101] == "contact someuser@ x 1-2"
+    assert out[102] == "a contact: <email> <phone>, <email> é " * 700
+
+
 # --- language model
 
 def test_pair_model_equals_a_plain_count(documents, nothing):

@@ -45,6 +45,8 @@ CONTEXT = rf"{_WORD}(?:(?!\(\+?[0-9]{{1,5}}\)){_MARKS}){{1,4}}+({_GROUPED}|{_SOL
 ROUNDS = 3
 #: A word is trusted from this share of known strings, among at least LEAST_SEEDS different ones.
 TRUST, LEAST_SEEDS = 0.9, 5
+#: A word or string is frequent with over 1 / SHARE of all edges or of all places; its rows go to PARTS tasks.
+SHARE, PARTS = 200, 64
 
 SPAN = "struct<start:int,rank:int,stop:int,kind:string>"
 
@@ -162,15 +164,41 @@ def context_strings(text: Column, known: Column) -> Column:
     return F.when(text.rlike("@|[0-9][^0-9\\s]*+[0-9]"), F.concat(seeds, others)).otherwise(_no_spans(f"{STRING[:-1]},seed:boolean>"))
 
 
-def trusted_words(strings: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """Scores the graph of words and strings (columns word, value, seed) and returns the trusted words."""
-    edges = stored(strings.groupBy("word", "value").agg(F.count("*").alias("n"), F.max("seed").alias("seed")), "edges")
+def _frequent(edges: DataFrame, key: str) -> DataFrame:
+    """The frequent values of a key: by their definition at most 2 * SHARE."""
+    n_edges, n_places = edges.agg(F.count("*"), F.sum("n")).first()
+    often = (F.count("*") * SHARE > n_edges) | (F.sum("n") * SHARE > n_places)
+    return stored(edges.groupBy(key).agg(often.alias("often")).where("often").select(key, F.lit(PARTS).alias("parts")), f"frequent_{key}")
+
+
+def _spread_join(rows: DataFrame, scores: DataFrame, key: str, frequent: DataFrame, by: str) -> DataFrame:
+    """Joins rows with a table that has each key once.
+
+    Rows of a frequent key are dealt to several tasks by the column ``by``, and each of
+    those tasks gets a copy of the key's score.
+    """
+    parts = F.coalesce("parts", F.lit(1)).cast("long")
+
+    def dealt(table: DataFrame, part: Column) -> DataFrame:
+        return table.join(F.broadcast(frequent), key, "left").select(*table.columns, part.alias("part"))
+
+    copies = F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))
+    return dealt(rows, F.pmod(F.xxhash64(by), parts)).join(dealt(scores, copies), [key, "part"]).drop("part")
+
+
+def trusted_words(edges: DataFrame, frequent: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+    """Scores the graph of words and strings and returns the trusted words.
+
+    An edge is a word, a value that follows it, how often (n) and whether it is a seed;
+    ``frequent`` lists the frequent words.
+    """
     values = edges.groupBy("value").agg(F.max("seed").cast("double").alias("score"))
+    often = _frequent(edges, "value")
     for _ in range(rounds):
-        words = (edges.join(values, "value").groupBy("word").agg(
+        words = (_spread_join(edges, values, "value", often, by="word").groupBy("word").agg(
             (F.sum(F.col("n") * F.col("score")) / (F.sum("n") + 1)).alias("trust"),
             F.count_if("seed").alias("seeds")))
-        values = (edges.join(words, "word").groupBy("value").agg(
+        values = (_spread_join(edges, words, "word", frequent, by="value").groupBy("value").agg(
             F.greatest(F.max("seed").cast("double"), F.sum(F.col("n") * F.col("trust")) / F.sum("n")).alias("score")))
     return words.where((F.col("trust") >= TRUST) & (F.col("seeds") >= LEAST_SEEDS)).select("word")
 
@@ -190,7 +218,9 @@ def find_personal(documents: DataFrame, columns: list[str]) -> DataFrame:
         scanned.select("row", base.alias("base"), context_strings(F.col("text"), F.col("known")).alias("strings"))
         .withColumn("number", F.monotonically_increasing_id()), "scanned")
     strings = scanned.select("number", F.inline("strings"))
-    more = (strings.where("not seed").join(trusted_words(strings), "word")
+    edges = stored(strings.groupBy("word", "value").agg(F.count("*").alias("n"), F.max("seed").alias("seed")), "edges")
+    frequent = _frequent(edges, "word")
+    more = (_spread_join(strings.where("not seed"), trusted_words(edges, frequent), "word", frequent, by="number")
             .groupBy("number").agg(F.collect_list(F.struct(
                 "start", F.lit(len(KINDS)).alias("rank"), "stop", F.lit("id").alias("kind"))).alias("more")))
     return scanned.join(more, "number", "left").select(

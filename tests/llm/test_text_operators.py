@@ -299,6 +299,15 @@ def test_context_finds_identifiers_of_any_length(spark):
     assert out[102] == "a contact: <email> <phone>, <email> é " * 700
 
 
+def test_frequent_keys_join_as_others_do(spark):
+    rows = spark.range(3000).selectExpr("if(id % 3 = 0, 'hot', concat('w', id % 700)) word", "id number", "1L n")
+    scores = spark.range(0, 700, 2).selectExpr("concat('w', id) word", "id score").union(spark.sql("select 'hot', -1L"))
+    frequent = personal._frequent(rows, "word")
+    assert [r.word for r in frequent.collect()] == ["hot"]
+    got = personal._spread_join(rows, scores, "word", frequent, by="number").select("word", "number", "score")
+    assert keyed(got.collect()) == keyed(rows.join(scores, "word").select("word", "number", "score").collect())
+
+
 # --- language model
 
 def test_pair_model_equals_a_plain_count(documents, nothing):

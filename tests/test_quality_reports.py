@@ -97,3 +97,13 @@ def test_drift_and_layout_match_reference_sql(spark, sf01):
     con = duck(sf01)
     assert_same_rows(requests.request_drift_report(spark, sf01), con, requests.REQUEST_DRIFT_REPORT_SQL)
     assert_same_rows(models.encode_features(spark, sf01), con, models.ENCODE_FEATURES_SQL)
+
+
+def test_only_rows_with_a_repeated_hash_are_compared_in_full(spark):
+    from farebox.operators import cleaning
+
+    nan = float("nan")
+    rows = [("a", nan, None), ("a", nan, None), ("a", 0.0, 1), ("a", -0.0, 1), ("a", 0.0, 2), ("b", 1.0, 1), ("b", 1.0, None)]
+    report = cleaning.duplicate_rows(spark.createDataFrame(rows, "source_file string, x double, y int"), "yellow")
+    assert [tuple(r) for r in report.collect()] == [("yellow", "a", 2, 2)]
+    assert "LeftSemi" in report._jdf.queryExecution().optimizedPlan().toString()

@@ -25,13 +25,14 @@ MANIFEST_SCHEMA = T.StructType([
 ])
 
 
-def ingest_files(spark: SparkSession, paths: dict[str, str], store_dir: str, files_per_batch: int = 1) -> DataFrame:
+def ingest_files(spark: SparkSession, paths: dict[str, str], store_dir: str, files_per_batch: int = 1000) -> DataFrame:
     """Append each newly arrived file's clean rows to the stored table, exactly once.
 
     The stream is one of file names: its checkpoint lists the files already taken, so a
     restart skips them. Each micro-batch reads its files as a batch job does, every one with
     its own column types, and writes the clean rows and per-file counts through a
-    ``BatchStore``, so a batch replayed after a stop is not stored twice. A file without rows
+    ``BatchStore``, so a batch replayed after a stop is not stored twice. Many files share a
+    batch, because its commits take longer than reading a small file. A file without rows
     is listed with a count of 0. Returns per-file raw, clean and rejected row counts.
     """
     store = BatchStore(spark, f"{store_dir}/batches")
@@ -47,13 +48,13 @@ def ingest_files(spark: SparkSession, paths: dict[str, str], store_dir: str, fil
             if not files or store.is_committed(key):
                 return
             raw = trip_source.read_delivered(spark, files, fleet)
-            trips = trip_source.standardize(raw, fleet, keep_ids=False).persist()
+            trips = trip_source.standardize(raw, fleet, keep_ids=False)
             clean = cleaning.clean_trips(trips).select(*STORED_CLEAN_COLUMNS)
             counts = trips.groupBy("taxi_type", "source_file").agg(
                 F.count(F.lit(1)).alias("raw_rows"), F.count(F.when(cleaning.is_clean(), 1)).alias("clean_rows"))
-            empty = [(fleet.name, trip_source.file_name(f), 0, 0) for f in files if spark.read.parquet(f).isEmpty()]
+            filled = {r[0] for r in raw.select("_file_name").distinct().collect()}
+            empty = [(fleet.name, name, 0, 0) for name in map(trip_source.file_name, files) if name not in filled]
             store.write(key, {"clean_trips": clean, "files": counts.unionByName(spark.createDataFrame(empty, MANIFEST_SCHEMA))})
-            trips.unpersist()
 
         q = (arrived.writeStream.option("checkpointLocation", f"{store_dir}/checkpoint/{fleet.name}")
              .foreachBatch(handle).trigger(availableNow=True).start())

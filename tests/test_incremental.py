@@ -123,3 +123,12 @@ def test_stream_path_keeps_patterns():
 def test_missing_fleet_files_fail_clearly(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         trip_source.scan_trips(spark, {"yellow": str(tmp_path / "nothing-here")})
+
+
+def test_many_small_files_share_a_batch(spark, sf001, tmp_path):
+    for fleet in FLEETS:
+        spark.read.parquet(f"{sf001}/{fleet.table}.parquet").repartition(6).write.parquet(str(tmp_path / fleet.name))
+    store = str(tmp_path / "store")
+    report = loading.ingest_files(spark, {f.name: str(tmp_path / f.name) for f in FLEETS}, store)
+    assert len(BatchStore(spark, f"{store}/batches").committed()) == len(FLEETS)
+    assert report.agg(F.sum("raw_rows")).first()[0] == TripTables(spark, sf001).scan().count()

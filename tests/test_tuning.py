@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from farebox.modeling import hurdle, ranges, tuning
+from farebox.modeling import boosting, hurdle, ranges, tuning
 
 
 def test_rounds_end_ten_after_the_lowest_loss():
@@ -77,3 +77,13 @@ def test_ranges_hold_eight_in_ten_tips_in_every_zone(trips):
     by_zone = {r[0]: r[1:] for r in found.groupBy("pickup_zone").agg(inside, F.avg(F.log1p("tip_high") - F.log1p("tip_low"))).collect()}
     assert all(0.65 <= share <= 0.93 for share, _ in by_zone.values())
     assert by_zone["Z1"][1] > 1.5 * by_zone["Z0"][1]
+
+
+def test_the_booster_s_own_losses_are_those_of_its_model(trips):
+    train, valid = (trips.where(F.col("month_split") == split) for split in ("train", "valid"))
+    layout = hurdle.Pipeline(stages=hurdle.feature_stages()).fit(train)
+    model, rounds, best = boosting.boost(train, valid, layout.stages[0], hurdle.BoostSettings(max_iter=6))
+    losses = model.evaluateEachIteration(layout.transform(valid).withColumn("label", F.col("tip_given").cast("double")))
+    assert hurdle.rounds_with_patience(list(losses))[1] == best and losses == sorted(losses, reverse=True) and rounds == 6
+    theirs = hurdle.GBTClassifier(labelCol="tip_given", maxIter=6, stepSize=0.1, maxDepth=2, minInstancesPerNode=20, maxBins=64).fit(layout.transform(train))
+    assert losses[-1] == pytest.approx(theirs.evaluateEachIteration(layout.transform(valid))[-1], rel=0.01)

@@ -87,3 +87,8 @@ def test_the_booster_s_own_losses_are_those_of_its_model(trips):
     assert hurdle.rounds_with_patience(list(losses))[1] == best and losses == sorted(losses, reverse=True) and rounds == 6
     theirs = hurdle.GBTClassifier(labelCol="tip_given", maxIter=6, stepSize=0.1, maxDepth=2, minInstancesPerNode=20, maxBins=64).fit(layout.transform(train))
     assert losses[-1] == pytest.approx(theirs.evaluateEachIteration(layout.transform(valid))[-1], rel=0.01)
+
+
+def test_a_fit_task_never_holds_many_rows(spark):
+    row = spark.range(1).select(*[F.lit(1).alias(c) for c in hurdle.ROW_CONTENT])
+    assert hurdle.in_fit_order(row, 16_000_000).rdd.getNumPartitions() == 64

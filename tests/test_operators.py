@@ -154,6 +154,13 @@ def test_capped_sample_follows_content_not_files(spark, scratch):
         assert {k: sum(n for r, n in one.items() if r[0] == k) for k in "ab"} == {"a": min(cap, 700), "b": min(cap, 90)}
 
 
+def test_capped_sample_is_used_without_reading_the_input_again(spark, scratch):
+    spark.createDataFrame([("a", k) for k in range(200)] + [("b", 1)], "k string, n int").write.parquet(f"{scratch}/trips")
+    sample = sampling.capped_sample(spark.read.parquet(f"{scratch}/trips"), ["k"], 20, seed=42)
+    assert not [f for f in sample.inputFiles() if scratch in f]
+    assert sample.count() == 21
+
+
 def test_preview_rows_are_repeatable(spark):
     df = spark.createDataFrame([("f", i) for i in range(50)], "_file_name string, _row_index long")
     a = sorted(map(tuple, sampling.preview_rows(df.repartition(5), 10, 42).collect()))

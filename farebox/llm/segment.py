@@ -25,11 +25,23 @@ from farebox.llm.tables import read_table
 from farebox.llm.words import Texts, hash_spans, mix, slices, texts_of
 
 SPACE = "▁"
-#: Distinct units that a worker remembers.
-REMEMBERED = 1 << 18
+#: Edges that a worker remembers before it starts anew, at 8 bytes each; a unit has some 30.
+REMEMBERED = 1 << 22
+#: Bytes of text that are cut at once. They take some hundred times that while they are cut.
+PART_BYTES = 1 << 18
 _PRIME = np.uint64(0x100000001B3)
 
 
+def _behind(held: np.ndarray, used: int, new: np.ndarray) -> np.ndarray:
+    """``held`` with ``new`` after its first ``used`` values. It is only copied where it has no room left."""
+    if used + len(new) > len(held):
+        roomy = np.empty(used + max(len(new), REMEMBERED * 5 // 4), held.dtype)
+        roomy[:used] = held[:used]
+        held = roomy
+    held[used : used + len(new)] = new
+    return held
+
+
 class Lattice:
     """The vocabulary of a SentencePiece model, as a source of weighted segmentations.
 
@@ -70,13 +82,15 @@ class Lattice:
         self.pieces = np.array([prefixes[int(h)] for h in self.prefixes], np.int64)
         self.lengths = np.array([len(s) for s in self.spelling], np.int64)
         self.letters = np.frombuffer(b"".join(self.spelling), np.uint8)
+        # The edges into node i begin at first[i]; share sums up to 1 over them.
+        self.first = np.zeros(0, np.int64)
+        self.share, self.piece = np.zeros(0, np.float32), np.zeros(0, np.int32)
         self._forget()
 
     def _forget(self) -> None:
+        """Forgets all units. The arrays keep their room for the next ones."""
         self.keys, self.ends = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        # The edges into node i begin at first[i]; share sums up to 1 over them.
-        self.first = np.zeros(0, np.int64)
-        self.share, self.piece = np.zeros(0, np.float32), np.zeros(0, np.int32)
+        self.n_nodes = self.n_edges = 0
 
     def _edges(self, data: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All places where a piece begins, and the piece; ``room`` is what is left of the unit."""
@@ -124,11 +138,13 @@ class Lattice:
         share -= np.concatenate([[0.0], share])[first][ends]
         share[np.append(first[1:], len(ends)) - 1] = 2.0  # the last edge takes what rounding leaves
         place = np.argsort(np.concatenate([self.keys, keys]), kind="stable")
-        self.ends = np.concatenate([self.ends, len(self.first) + stops - 1])[place]
+        self.ends = np.concatenate([self.ends, self.n_nodes + stops - 1])[place]
         self.keys = np.concatenate([self.keys, keys])[place]
-        self.first = np.concatenate([self.first, len(self.share) + first])
-        self.share = np.concatenate([self.share, share.astype(np.float32)])
-        self.piece = np.concatenate([self.piece, pieces.astype(np.int32)])
+        self.first = _behind(self.first, self.n_nodes, self.n_edges + first)
+        self.share = _behind(self.share, self.n_edges, share)
+        self.piece = _behind(self.piece, self.n_edges, pieces)
+        self.n_nodes += len(first)
+        self.n_edges += len(share)
 
     def sample(self, texts: Texts, row_keys: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
         """The sampled pieces of all texts in a row, and where each text's begin and the last one's end."""
@@ -144,7 +160,7 @@ class Lattice:
         starts = np.flatnonzero(cut)
         lengths = np.diff(starts, append=len(data))
         keys, first, which = np.unique(hash_spans(data, starts, lengths), return_index=True, return_inverse=True)
-        if len(self.keys) > REMEMBERED:
+        if self.n_edges > REMEMBERED:
             self._forget()
         new = np.flatnonzero(~np.isin(keys, self.keys, assume_unique=True))
         if len(new):
@@ -205,7 +221,7 @@ def sampled_pieces(documents: DataFrame, model_file: str, seed: int = 0, sharpne
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = lattice_for(model_file, sharpness)
-        for batch in slices(batches):
+        for batch in slices(batches, size=PART_BYTES):
             texts = texts_of(batch.column("text"))
             names = batch.column("doc_id").cast(pa.int64())
             pieces, bounds = lattice.sample(texts, names.fill_null(-1).to_numpy().view(np.uint64), seed)

@@ -4,6 +4,7 @@ import math
 import random
 import re
 import time
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -168,6 +169,32 @@ def test_segmentations_come_up_by_their_weight(tokenizers):
         assert abs(seen[path] / n - weight / sum(weights.values())) < 0.015
 
 
+def test_cutting_many_new_words_takes_little_memory(tokenizers):
+    class Unrun:
+        """Stands in for a DataFrame and hands back the function that its tasks would run."""
+
+        def select(self, *columns):
+            return self
+
+        def mapInArrow(self, run, schema):
+            return run
+
+    model = segment.model_path(tokenizers)
+    segment.lattice_for(model)
+    rng = random.Random(1)
+    # Made-up words, so that hardly any is known from an earlier text.
+    texts = [" ".join("".join(rng.choices("etaoinshrdlu", k=rng.randint(2, 9))) for _ in range(400)) for _ in range(1_000)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(len(texts)), "text": texts})
+    tracemalloc.start()
+    try:
+        lossless = [x for part in segment.sampled_pieces(Unrun(), model)([batch]) for x in part.column("lossless").to_pylist()]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert lossless == [True] * len(texts)
+    assert peak < 250e6
+
+
 # --- dialogues
 
 def test_every_speaker_gets_a_perspective(spark):
